@@ -21,3 +21,16 @@ def partition_by_key(df: DataFrame, n: int, *keys: str) -> DataFrame:
     point of the layout (all of a key's rows in one place).
     """
     return df.repartition(n, *keys)
+
+
+def spread_for_python(df: DataFrame) -> DataFrame:
+    """Give Python-heavy work at least one partition per core.
+
+    A small table stored as one Parquet row group is read by a single task;
+    before per-row Python it is spread round-robin over the cores. Input
+    that already has that many partitions is left as it is (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

@@ -1,48 +1,77 @@
-"""Joins that stay balanced when one key holds a large share of the rows.
-
-A plain shuffle join sends every row of a key to one task. When one account
-is followed by a tenth of all edges, that task does a tenth of the work.
-``salted_join`` finds the heavy keys of the large side with an aggregate,
-spreads each heavy key's rows over several salt values, and copies the
-matching rows of the other side once per salt. Light keys keep salt 0 and
-are not copied.
+"""Joins that stay balanced when one key produces a large share of the output.
+
+A plain shuffle join sends every row of a key to one task, and that task
+also produces all of the key's output rows. In a follower graph the output
+of a key is (rows on the left) x (rows on the right): an account that is
+followed by a tenth of all edges and posted in thousands of lists yields
+most of the join's output from a handful of input rows, which neither input
+size nor AQE's skew detection (both look at input bytes) notices.
+
+``salted_join`` counts the rows of each key on both sides (two cheap
+aggregates over the key column), and for each key whose output would exceed
+``rows_per_task`` splits the larger side over several salt values and copies
+the matching rows of the smaller side once per salt. Other keys keep salt 0
+and are not copied. The salted inputs are hash-partitioned on (key, salt)
+into a fixed number of partitions, so the join's tasks each produce a
+bounded share of the output.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def heavy_keys(df: DataFrame, key: str, rows_per_task: int, max_keys: int = 10_000) -> DataFrame:
-    """Keys with at least ``rows_per_task`` rows, with the salt count each needs.
+def heavy_keys(left: DataFrame, right: DataFrame, key: str, rows_per_task: int,
+               max_salts: int = 1024, max_keys: int = 10_000) -> DataFrame:
+    """Keys whose join output reaches ``rows_per_task``, with their salt plan.
 
-    At most ``max_keys`` keys are returned (the heaviest), so the table can be
-    broadcast. Any key outside it has no more rows than the lightest key in it.
+    Columns: key, ``_salts`` (number of splits) and ``_split_left`` (whether
+    the left side is the one split). At most ``max_keys`` keys are kept (the
+    heaviest), so the table can be broadcast; any other key produces no more
+    output than the lightest key kept.
     """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    heavy = counts.filter(F.col("_rows") >= rows_per_task).orderBy(F.desc("_rows")).limit(max_keys)
-    return heavy.select(key, F.ceil(F.col("_rows") / F.lit(rows_per_task)).cast("int").alias("_salts"))
+    lc = left.groupBy(key).agg(F.count(F.lit(1)).alias("_l"))
+    rc = right.groupBy(key).agg(F.count(F.lit(1)).alias("_r"))
+    out = F.col("_l") * F.col("_r")
+    heavy = (lc.join(rc, key).withColumn("_out", out)
+             .filter(F.col("_out") >= rows_per_task)
+             .orderBy(F.desc("_out")).limit(max_keys))
+    bigger = F.greatest("_l", "_r")
+    salts = F.least(F.ceil(F.col("_out") / F.lit(rows_per_task)), F.lit(max_salts), bigger)
+    return heavy.select(key, salts.cast("int").alias("_salts"),
+                        (F.col("_l") > F.col("_r")).alias("_split_left"))
+
+
+def _salted(df: DataFrame, heavy: DataFrame, key: str, spread_by: str, split: Column) -> DataFrame:
+    """Salt ``df``: split rows of heavy keys where ``split`` holds, else copy them."""
+    tagged = df.join(heavy, key, "left")
+    one_of = F.pmod(F.xxhash64(F.col(spread_by)), F.col("_salts")).cast("int")
+    every = F.sequence(F.lit(0), F.col("_salts") - 1)
+    salt = (F.when(F.col("_salts").isNull(), F.array(F.lit(0)))
+            .when(split, F.array(one_of))
+            .otherwise(every))
+    return tagged.withColumn("_salt", F.explode(salt)).drop("_salts", "_split_left")
 
 
-def salted_join(small: DataFrame, large: DataFrame, key: str, spread_by: str,
-                rows_per_task: int = 200_000, max_salts: int = 512,
-                heavy: DataFrame | None = None) -> DataFrame:
-    """Inner equi-join on ``key`` with heavy keys of ``large`` split up.
+def salted_join(left: DataFrame, right: DataFrame, key: str, left_spread: str,
+                right_spread: str, rows_per_task: int = 1_000_000,
+                partitions: int | None = None, heavy: DataFrame | None = None) -> DataFrame:
+    """Inner equi-join on ``key`` with output-heavy keys split over tasks.
 
-    ``spread_by`` is a column of ``large`` whose hash picks a heavy row's salt.
-    The result has the columns of both sides (``key`` once) and the same rows
-    as ``small.join(large, key)``.
+    ``left_spread`` / ``right_spread`` are columns whose hash picks the salt of
+    a row on the side being split. The result has the same rows as
+    ``left.join(right, key)``.
     """
+    spark = left.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     if heavy is None:
-        heavy = heavy_keys(large, key, rows_per_task)
-    heavy = F.broadcast(heavy.withColumn("_salts", F.least(F.col("_salts"), F.lit(max_salts))))
-    big = (large.join(heavy, key, "left")
-           .withColumn("_salt", F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(
-               F.pmod(F.xxhash64(F.col(spread_by)), F.col("_salts")).cast("int")))
-           .drop("_salts"))
-    copies = (small.join(heavy, key, "left")
-              .withColumn("_salt", F.explode(F.sequence(
-                  F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)))
-              .drop("_salts"))
-    return copies.join(big, [key, "_salt"]).drop("_salt")
+        heavy = heavy_keys(left, right, key, rows_per_task)
+    heavy = F.broadcast(heavy)
+    lsalted = _salted(left, heavy, key, left_spread, F.col("_split_left"))
+    rsalted = _salted(right, heavy, key, right_spread, ~F.col("_split_left"))
+    # A fixed partition count: the inputs may be tiny while the output is
+    # not, so the partitions must not be coalesced by input size.
+    lpart = lsalted.repartition(n, key, "_salt")
+    rpart = rsalted.repartition(n, key, "_salt")
+    return lpart.join(rpart, [key, "_salt"]).drop("_salt")

@@ -10,7 +10,6 @@ they are the slow path; the built-in operators cover the common cases.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import udtf
 
 from streamtally.functions.text import split_java_style
+from streamtally.operators.partitioning import spread_for_python
 from streamtally.session import ship_package
 
 
@@ -28,7 +28,7 @@ def apply_table_function(df: DataFrame, fn, args: Iterable[str], keep: Iterable[
     kept columns. Rows for which it emits nothing vanish.
     """
     ship_package(df.sparkSession)
-    joined = df.select(*keep, *args).lateralJoin(fn(*[F.col(a).outer() for a in args]))
+    joined = spread_for_python(df.select(*keep, *args)).lateralJoin(fn(*[F.col(a).outer() for a in args]))
     out_cols = [c for c in joined.columns[len(list(keep)) + len(list(args)):]]
     return joined.select(*keep, *out_cols)
 
@@ -48,31 +48,34 @@ def combine_by_key(df: DataFrame, keys: list[str], value: str | None,
     """Fold each key's rows with a user combiner, partial then final.
 
     Each input partition is folded in Python to one partial per key
-    (``mapInPandas``), then the partials of each key are merged with
-    ``combine`` (``applyInPandas``). A key has at most one partial per input
-    partition, so the merge of even the hottest key is small. ``combine``
-    must be associative and commutative. ``zero`` starts each partial; a key
-    with no rows gets no row.
+    (``mapInPandas``); the partials are hash-partitioned by key and each
+    partition folds its partials with ``combine``. A key has at most one
+    partial per input partition, so even the hottest key sends few rows
+    through the shuffle. ``combine`` must be associative and commutative.
+    ``zero`` starts each partial; a key with no rows gets no row.
     """
     cols = keys + ([value] if value else [])
     partial_schema = ", ".join(
         [f"`{k}` {df.schema[k].dataType.simpleString()}" for k in keys] + [f"`{out}` {result_type}"])
 
-    def fold_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def fold(batches: Iterator[pd.DataFrame], lift: Callable, start: Callable,
+             values: int | None) -> Iterator[pd.DataFrame]:
         acc: dict = {}
         for pdf in batches:
             for row in pdf.itertuples(index=False, name=None):
                 k = row[:len(keys)]
-                v = init(row[len(keys)] if value else None)
-                acc[k] = combine(acc[k], v) if k in acc else combine(zero(), v)
+                v = lift(row[values] if values is not None else None)
+                acc[k] = combine(acc[k], v) if k in acc else start(v)
         if acc:
-            frame = pd.DataFrame([list(k) + [v] for k, v in acc.items()], columns=keys + [out])
-            yield frame
+            yield pd.DataFrame([list(k) + [v] for k, v in acc.items()], columns=keys + [out])
 
-    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
-        folded = reduce(combine, pdf[out].tolist())
-        return pd.DataFrame([list(pdf.iloc[0][keys]) + [folded]], columns=keys + [out])
+    def fold_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return fold(batches, init, lambda v: combine(zero(), v), len(keys) if value else None)
+
+    def fold_partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return fold(batches, lambda v: v, lambda v: v, len(keys))
 
     ship_package(df.sparkSession)
-    partials = df.select(*cols).mapInPandas(fold_partition, partial_schema)
-    return partials.groupBy(*keys).applyInPandas(merge, partial_schema)
+    partials = spread_for_python(df.select(*cols)).mapInPandas(fold_rows, partial_schema)
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return partials.repartition(n, *keys).mapInPandas(fold_partials, partial_schema)

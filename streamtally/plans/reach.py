@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.operators.aggregates import count_distinct_by_key, top_n
-from streamtally.operators.graph import (audience, distinct_posters, k_hop_reach,
-                                         poster_occurrences, reach_per_key, two_hop)
+from streamtally.operators.graph import (audience_from_lists, poster_occurrences,
+                                         reach_from_lists, two_hop)
 from streamtally.operators.lookups import answer_requests, keyed_lists, select_requests
 from streamtally.operators.rows import expand_list
 from streamtally.operators.udfs import combine_by_key
@@ -37,7 +37,7 @@ def requested_lists(requests: DataFrame, lists: DataFrame) -> DataFrame:
 def reach_of_requests(requests: DataFrame, lists: DataFrame, edges: DataFrame,
                       out: str = "reach") -> DataFrame:
     """(request_id, reach) for each request; 0 on any miss."""
-    per_url = reach_per_key(distinct_posters(requested_lists(requests, lists)), edges, out=out)
+    per_url = reach_from_lists(requested_lists(requests, lists), edges, out=out)
     joined = requests.join(per_url, requests["args"] == per_url["url"], "left")
     return answer_requests(requests, joined.select("request_id", out), out)
 
@@ -80,14 +80,14 @@ def reach_followers(spark: SparkSession, data_dir: str) -> DataFrame:
     """(request_id, follower, one = 1) for each distinct follower in a request's audience."""
     lists, edges = _tables(spark, data_dir)
     requests = select_requests(read_table(spark, data_dir, "rpc_requests"), "reach")
-    aud = audience(distinct_posters(requested_lists(requests, lists)), edges)
+    aud = audience_from_lists(requested_lists(requests, lists), edges)
     joined = requests.join(aud, requests["args"] == aud["url"])
     return joined.select("request_id", "follower", F.lit(1).alias("one"))
 
 
 def reach_of_all_urls(lists: DataFrame, edges: DataFrame) -> DataFrame:
     """(url, reach) for every stored URL, 0 for URLs without an audience."""
-    per_url = reach_per_key(distinct_posters(lists), edges)
+    per_url = reach_from_lists(lists, edges)
     return (lists.select("url").join(per_url, "url", "left")
             .withColumn("reach", F.coalesce("reach", F.lit(0)).cast("bigint")))
 
@@ -108,7 +108,7 @@ def reach_k_hops(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Per reach request, distinct accounts within ``k`` follower hops of the posters."""
     lists, edges = _tables(spark, data_dir)
     requests = select_requests(read_table(spark, data_dir, "rpc_requests"), "reach")
-    per_url = k_hop_reach(distinct_posters(requested_lists(requests, lists)), edges, k)
+    per_url = reach_from_lists(requested_lists(requests, lists), edges, hops=k, out="reach_k")
     joined = requests.join(per_url, requests["args"] == per_url["url"], "left")
     return answer_requests(requests, joined.select("request_id", "reach_k"), "reach_k")
 
