@@ -15,8 +15,12 @@ from pyspark.sql import functions as F
 
 
 def count_matches(df: DataFrame, predicate: Column, out: str = "matches") -> DataFrame:
-    """One row: the number of rows for which ``predicate`` is true (0 when none)."""
-    return df.agg(F.count_if(F.coalesce(predicate, F.lit(False))).alias(out))
+    """One row: the number of rows for which ``predicate`` is true (0 when none).
+
+    Written as filter-then-count so the predicate is pushed into the scan,
+    where Parquet statistics and dictionaries can skip whole row groups.
+    """
+    return df.filter(predicate).agg(F.count(F.lit(1)).alias(out))
 
 
 def count_by_key(df: DataFrame, keys: Iterable[str], out: str = "count") -> DataFrame:
@@ -76,10 +80,14 @@ def running_ordinal(df: DataFrame, order: str, keys: Iterable[str] = (),
     n = buckets or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     probes = [i / n for i in range(1, n)]
     cuts = df.approxQuantile(order, probes, relative_error) if probes else []
-    splits = [float("-inf")] + sorted({float(c) for c in cuts}) + [float("inf")]
-    bucketed = Bucketizer(splits=splits, inputCol="_order_value", outputCol="_range",
-                          handleInvalid="keep").transform(
-        df.withColumn("_order_value", F.col(order).cast("double")))
+    inner = sorted({float(c) for c in cuts})
+    valued = df.withColumn("_order_value", F.col(order).cast("double"))
+    if inner:
+        bucketed = Bucketizer(splits=[float("-inf")] + inner + [float("inf")],
+                              inputCol="_order_value", outputCol="_range",
+                              handleInvalid="keep").transform(valued)
+    else:
+        bucketed = valued.withColumn("_range", F.lit(0.0))
     per_range = bucketed.groupBy(*keys, "_range").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(
         Window.unboundedPreceding, -1)
