@@ -46,11 +46,11 @@ def lookup_static(df: DataFrame, table: DataFrame, left_key: str, right_key: str
 def select_requests(requests: DataFrame, method: str, columns: Iterable[str] = ("request_id", "args")) -> DataFrame:
     """Requests of one method (exact match), one row per ``request_id``.
 
-    Rows that share a ``request_id`` are copies of one call (client retries),
-    so one is kept.
+    Rows that share a ``request_id`` are identical copies of one call (client
+    retries), so a hash ``distinct`` keeps one.
     """
     return (requests.filter(F.col("method") == F.lit(method))
-            .select(*columns).dropDuplicates(["request_id"]))
+            .select(*columns).distinct())
 
 
 def known_method(methods: Iterable[str]) -> Column:

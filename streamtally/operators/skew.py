@@ -66,7 +66,8 @@ def salted_join(left: DataFrame, right: DataFrame, key: str, left_spread: str,
     spark = left.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     if heavy is None:
-        heavy = heavy_keys(left, right, key, rows_per_task)
+        # Computed once and stored: both sides are salted from it.
+        heavy = heavy_keys(left, right, key, rows_per_task).checkpoint()
     heavy = F.broadcast(heavy)
     lsalted = _salted(left, heavy, key, left_spread, F.col("_split_left"))
     rsalted = _salted(right, heavy, key, right_spread, ~F.col("_split_left"))

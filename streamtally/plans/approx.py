@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from streamtally.operators.graph import distinct_posters
 from streamtally.operators.lookups import answer_requests, select_requests
 from streamtally.operators.rows import split_words
+from streamtally.operators.skew import salted_join
 from streamtally.operators.sketches import (cms_shape, count_min_estimate, count_min_sketch,
                                             distinct_sketch, heavy_hitters)
 from streamtally.plans.reach import requested_lists
@@ -36,7 +37,9 @@ def approx_reach(spark: SparkSession, data_dir: str, lg_k: int = REACH_LG_K) ->
     requests = select_requests(read_table(spark, data_dir, "rpc_requests"), "reach")
     posters = distinct_posters(requested_lists(requests, lists))
     sketches = distinct_sketch(edges, ["tweeter"], "follower", lg_k)
-    per_url = (posters.join(sketches, "tweeter")
+    # A hub appears in many lists: its (url, hub) rows are split over tasks
+    # and its single sketch row is copied to each.
+    per_url = (salted_join(posters, sketches, "tweeter", left_spread="url", right_spread="tweeter")
                .groupBy("url").agg(F.hll_union_agg("_sketch", True).alias("_u"))
                .select("url", F.hll_sketch_estimate("_u").alias("reach_est")))
     joined = requests.join(per_url, requests["args"] == per_url["url"], "left")

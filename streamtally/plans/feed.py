@@ -17,12 +17,12 @@ FEED_COLUMNS = ["msg_id", "source", "emitted_at", "sentence"]
 def clean_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean, quarantine): one row per msg_id with a sentence, and null-sentence rows.
 
-    Copies of a msg_id are identical, so any one serves; the null filter is
-    pushed into the Parquet scan before the de-duplicating shuffle.
+    Copies of a msg_id are identical rows, so a hash ``distinct`` keeps one;
+    the null filter is pushed into the Parquet scan before that shuffle.
     """
-    clean = feed.filter(F.col("sentence").isNotNull()).dropDuplicates(["msg_id"])
+    clean = feed.filter(F.col("sentence").isNotNull()).distinct()
     quarantine = feed.filter(F.col("sentence").isNull()).select(
-        "msg_id", "source", "emitted_at").dropDuplicates(["msg_id"])
+        "msg_id", "source", "emitted_at").distinct()
     return clean, quarantine
 
 

@@ -60,7 +60,7 @@ def rejected_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls whose method is not a known function (null included), one per request_id."""
     calls = read_table(spark, data_dir, "rpc_requests")
     return (calls.filter(~F.coalesce(known_method(METHODS), F.lit(False)))
-            .select("request_id", "method", "args").dropDuplicates(["request_id"]))
+            .select("request_id", "method", "args").distinct())
 
 
 def dispatch(calls: DataFrame, feed: DataFrame, lists: DataFrame, edges: DataFrame) -> DataFrame:
