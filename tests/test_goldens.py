@@ -136,3 +136,9 @@ def test_select_requests_keeps_one_copy(spark):
         "request_id long, method string, args string")
     assert [r.request_id for r in select_requests(calls, "words").collect()] == [1]
     assert select_requests(calls, "reach").count() == 0
+
+
+def test_match_counter_with_no_matches_is_empty(spark):
+    got = number_matches(_feed(spark, ["Other Random Word", None, ""]), "Hello World")
+    assert got.collect() == []
+    assert running_ordinal(spark.createDataFrame([], "k long"), "k").collect() == []
