@@ -69,6 +69,7 @@ def reach_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = select_requests(read_table(spark, data_dir, "rpc_requests"), "reach")
     occ = poster_occurrences(requested_lists(requests, lists))
     paths = two_hop(occ, edges)
+    # A hot URL's paths are a large join input, which AQE's skew join splits.
     per_request = requests.join(paths, requests["args"] == paths["url"])
     return per_request.select(
         "request_id", "tweeter", "follower",
