@@ -43,6 +43,21 @@ def heavy_keys(left: DataFrame, right: DataFrame, key: str, rows_per_task: int,
                         (F.col("_l") > F.col("_r")).alias("_split_left"))
 
 
+def fanout_keys(left: DataFrame, key: str, min_rows: int = 16, max_salts: int = 64,
+                max_keys: int = 10_000) -> DataFrame:
+    """A salt plan from the left side alone, for joins whose right side is costly.
+
+    A key with ``l >= min_rows`` left rows multiplies each of its right rows
+    ``l`` times; its right rows are split over ``min(l, max_salts)`` salts and
+    its left rows copied to each. Counting only the left side avoids
+    evaluating an expensive right side twice. Same columns as ``heavy_keys``.
+    """
+    counts = left.groupBy(key).agg(F.count(F.lit(1)).alias("_l"))
+    heavy = counts.filter(F.col("_l") >= min_rows).orderBy(F.desc("_l")).limit(max_keys)
+    return heavy.select(key, F.least(F.col("_l"), F.lit(max_salts)).cast("int").alias("_salts"),
+                        F.lit(False).alias("_split_left"))
+
+
 def _salted(df: DataFrame, heavy: DataFrame, key: str, spread_by: str, split: Column) -> DataFrame:
     """Salt ``df``: split rows of heavy keys where ``split`` holds, else copy them."""
     tagged = df.join(heavy, key, "left")

@@ -17,6 +17,7 @@ from streamtally.operators.graph import (audience_from_lists, poster_occurrences
                                          reach_from_lists, two_hop)
 from streamtally.operators.lookups import answer_requests, keyed_lists, select_requests
 from streamtally.operators.rows import expand_list
+from streamtally.operators.skew import fanout_keys, salted_join
 from streamtally.operators.udfs import combine_by_key
 from streamtally.session import run_folder
 from streamtally.sources.sinks import child, save_and_reload
@@ -69,8 +70,11 @@ def reach_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = select_requests(read_table(spark, data_dir, "rpc_requests"), "reach")
     occ = poster_occurrences(requested_lists(requests, lists))
     paths = two_hop(occ, edges)
-    # A hot URL's paths are a large join input, which AQE's skew join splits.
-    per_request = requests.join(paths, requests["args"] == paths["url"])
+    # A URL asked for by many requests repeats all its paths for each one:
+    # split its paths over tasks and copy its (few) request rows to each.
+    asked = requests.select("request_id", F.col("args").alias("url"))
+    per_request = salted_join(asked, paths, "url", left_spread="request_id",
+                              right_spread="follower", heavy=fanout_keys(asked, "url").checkpoint())
     return per_request.select(
         "request_id", "tweeter", "follower",
         F.explode(F.array_repeat(F.lit(0), F.col("times").cast("int"))).alias("_copy")
@@ -82,7 +86,9 @@ def reach_followers(spark: SparkSession, data_dir: str) -> DataFrame:
     lists, edges = _tables(spark, data_dir)
     requests = select_requests(read_table(spark, data_dir, "rpc_requests"), "reach")
     aud = audience_from_lists(requested_lists(requests, lists), edges)
-    joined = requests.join(aud, requests["args"] == aud["url"])
+    asked = requests.select("request_id", F.col("args").alias("url"))
+    joined = salted_join(asked, aud, "url", left_spread="request_id", right_spread="follower",
+                         heavy=fanout_keys(asked, "url").checkpoint())
     return joined.select("request_id", "follower", F.lit(1).alias("one"))
 
 
