@@ -21,6 +21,7 @@ from streamtally.sources.sinks import child, save_and_reload, write_lines, write
 from streamtally.sources.tables import read_table
 
 METHODS = ("words", "reach")
+# Prefixes of the printed reply lines, by method: the reply line is prefix || result.
 LINE_PREFIX = {"words": "DRPC RESULT: ", "reach": "REACH: "}
 
 
