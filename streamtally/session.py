@@ -83,7 +83,8 @@ def ship_package(spark: SparkSession) -> None:
 
     Operators that run Python on executors (table functions, combiners,
     stateful stream functions) pickle references to it. A zip of the package
-    is added once per SparkContext; Spark copies it to every executor.
+    is added once per SparkContext; the driver serves it and Spark copies it
+    to every executor, so the zip's folder is only read on the driver's host.
     """
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:

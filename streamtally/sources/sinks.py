@@ -8,18 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def write_table(df: DataFrame, path: str, sort_by: list[str] | None = None,
-                mode: str = "overwrite") -> None:
+                mode: str = "errorifexists") -> None:
     """Write ``df`` as Parquet.
 
     ``sort_by`` orders rows within each file so that Parquet min/max
-    statistics let readers skip row groups when they look up keys.
+    statistics let readers skip row groups when they look up keys. By default
+    an existing ``path`` is an error: nothing already there is replaced.
     """
     if sort_by:
         df = df.sortWithinPartitions(*sort_by)
     df.write.mode(mode).parquet(path)
 
 
-def write_lines(df: DataFrame, column: str, path: str, mode: str = "overwrite") -> None:
+def write_lines(df: DataFrame, column: str, path: str, mode: str = "errorifexists") -> None:
     """Write one text line per row from a string column."""
     df.select(column).write.mode(mode).text(path)
 
