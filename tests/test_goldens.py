@@ -1,7 +1,8 @@
-"""Small hand-built inputs with known answers: the three demo workloads.
+"""Small hand-built inputs with known answers for the three workloads:
+match counting, word sums and reach.
 
-The sentences, follower lists and requests below are the demo programs'
-inputs, written out by hand; the expected values are worked out by hand.
+The sentences, handles, URLs and requests below are made up for the test;
+the expected values are worked out by hand.
 """
 
 from __future__ import annotations
@@ -25,9 +26,9 @@ CYCLE = [
 ]
 
 URL_TWEETERS = [
-    ("foo.com/blog/1", ["sally", "bob", "tim", "george", "nathan"]),
-    ("engineering.twitter.com/blog/5", ["adam", "david", "sally", "nathan"]),
-    ("tech.backtype.com/blog/123", ["tim", "mike", "john"]),
+    ("foo.example/blog/1", ["sally", "bob", "tim", "george", "nathan"]),
+    ("eng.example/blog/5", ["adam", "david", "sally", "nathan"]),
+    ("tech.example/blog/123", ["tim", "mike", "john"]),
 ]
 
 FOLLOWERS = {
@@ -89,7 +90,7 @@ def test_equal_requests_stay_separate(spark):
 
 
 def test_reach_goldens(spark):
-    args = ["aaa", "foo.com/blog/1", "engineering.twitter.com/blog/5", "tech.backtype.com/blog/123"]
+    args = ["aaa", "foo.example/blog/1", "eng.example/blog/5", "tech.example/blog/123"]
     requests = spark.createDataFrame(list(enumerate(args)), "request_id long, args string")
     got = {r.request_id: r.reach for r in reach_of_requests(requests, _lists(spark), _edges(spark)).collect()}
     assert got == {0: 0, 1: 16, 2: 14, 3: 7}
@@ -104,7 +105,7 @@ def test_reach_ignores_repeated_edges_and_posters(spark):
 
 
 def test_audience_is_distinct_followers(spark):
-    pairs = audience_from_lists(_lists(spark), _edges(spark)).filter(F.col("url") == "foo.com/blog/1")
+    pairs = audience_from_lists(_lists(spark), _edges(spark)).filter(F.col("url") == "foo.example/blog/1")
     followers = sorted(r.follower for r in pairs.collect())
     assert len(followers) == 16 and len(set(followers)) == 16
 
