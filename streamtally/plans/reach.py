@@ -52,6 +52,23 @@ def reach_requests(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return save_and_reload(spark, replies, child(out_dir, "replies"), sort_by=["request_id"])
 
 
+def reach_by_client(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per calling client: reach calls made, their total and largest reach.
+
+    Shows which clients drive the expensive calls (hub URLs); each call is
+    answered once, as in ``reach_requests``.
+    """
+    lists, edges = _tables(spark, data_dir)
+    calls = read_table(spark, data_dir, "rpc_requests")
+    requests = select_requests(calls, "reach", ["request_id", "args", "client"])
+    replies = reach_of_requests(requests.select("request_id", "args"), lists, edges)
+    per_call = requests.select("request_id", "client").join(replies, "request_id")
+    return per_call.groupBy("client").agg(
+        F.count(F.lit(1)).alias("calls"),
+        F.sum("reach").cast("bigint").alias("total_reach"),
+        F.max("reach").cast("bigint").alias("max_reach"))
+
+
 def lookup_request_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reach request with the stored list of its URL, null on a miss."""
     lists, _ = _tables(spark, data_dir)
@@ -178,6 +195,14 @@ FROM {_REQ.format(m='reach')} r
 LEFT JOIN (SELECT url, count(*) AS reach FROM ({_AUDIENCE}) GROUP BY url) a ON a.url = r.args
 """
 
+REACH_BY_CLIENT_SQL = f"""
+SELECT c.client, count(*)::BIGINT AS calls, sum(r.reach)::BIGINT AS total_reach,
+       max(r.reach)::BIGINT AS max_reach
+FROM (SELECT DISTINCT request_id, client FROM rpc_requests WHERE method = 'reach') c
+JOIN ({REACH_REQUESTS_SQL}) r ON r.request_id = c.request_id
+GROUP BY c.client
+"""
+
 LOOKUP_REQUEST_URLS_SQL = f"""
 SELECT r.request_id, r.args, u.tweeters
 FROM {_REQ.format(m='reach')} r LEFT JOIN url_tweeters u ON u.url = r.args
