@@ -171,7 +171,7 @@ def follower_lists(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     _, edges = _tables(spark, data_dir)
     table = keyed_lists(edges, "tweeter", "follower", out="followers", size="n")
     out_dir = out_dir or run_folder(spark, "follower_lists")
-    return save_and_reload(spark, table, child(out_dir, "follower_lists"), sort_by=["tweeter"])
+    return save_and_reload(spark, table, child(out_dir, "follower_lists"), key="tweeter")
 
 
 def user_one_combiner(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,20 +20,35 @@ def write_table(df: DataFrame, path: str, sort_by: list[str] | None = None,
     df.write.mode(mode).parquet(path)
 
 
+def write_keyed(df: DataFrame, path: str, key: str, files: int | None = None) -> None:
+    """Write a table keyed by ``key`` as files that each hold one key range.
+
+    A range exchange (sampled boundaries) puts each key in exactly one file,
+    sorted, so a lookup by key is served by one file's row groups and the
+    other files are skipped on their min/max statistics.
+    """
+    n = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    df.repartitionByRange(n, key).sortWithinPartitions(key).write.parquet(path)
+
+
 def write_lines(df: DataFrame, column: str, path: str, mode: str = "errorifexists") -> None:
     """Write one text line per row from a string column."""
     df.select(column).write.mode(mode).text(path)
 
 
 def save_and_reload(spark: SparkSession, df: DataFrame, path: str,
-                    sort_by: list[str] | None = None) -> DataFrame:
+                    sort_by: list[str] | None = None, key: str | None = None) -> DataFrame:
     """Write ``df`` and return the written table.
 
     Reading the table back cuts the lineage: later actions start from the
     stored files instead of recomputing the plan, and a lost executor costs a
-    re-read instead of a rerun.
+    re-read instead of a rerun. With ``key`` the table is laid out by key
+    ranges (``write_keyed``).
     """
-    write_table(df, path, sort_by)
+    if key is not None:
+        write_keyed(df, path, key)
+    else:
+        write_table(df, path, sort_by)
     return spark.read.parquet(path)
 
 
