@@ -13,6 +13,7 @@ from streamtally.functions.text import DUCKDB_TOKENS
 from streamtally.operators.asof import counts_as_of
 from streamtally.operators.lookups import answer_requests, select_requests
 from streamtally.operators.rows import split_words
+from streamtally.plans.words import wanted_only
 from streamtally.sources.tables import read_table
 
 # Arrival instants are counted in milliseconds from this instant (UTC).
@@ -34,9 +35,8 @@ def word_sums_as_of(requests: DataFrame, feed: DataFrame, bucket_ms: int = 60_00
     """(request_id, sum) with each token counted over rows arrived by the call."""
     asked = split_words(requests.withColumn("t", instant_ms("requested_at")), "args",
                         keep=["request_id", "t"])
-    words = asked.select("word").distinct()
-    events = (split_words(feed.withColumn("t", arrival_ms()), "sentence", keep=["t"])
-              .join(words, "word", "left_semi")
+    tokens = split_words(feed.withColumn("t", arrival_ms()), "sentence", keep=["t"])
+    events = (wanted_only(tokens, asked)
               .groupBy("word", "t").agg(F.count(F.lit(1)).alias("n")))
     counts = counts_as_of(events, asked.select("word", "t"), "word", bucket_ms)
     sums = (asked.join(counts, ["word", "t"])

@@ -15,7 +15,7 @@ from streamtally.functions.text import DUCKDB_TOKENS, numbered_line
 from streamtally.operators.lookups import answer_requests, known_method, select_requests
 from streamtally.operators.rows import split_words
 from streamtally.plans.reach import reach_of_requests
-from streamtally.plans.words import word_counts
+from streamtally.plans.words import counts_of_wanted
 from streamtally.session import run_folder
 from streamtally.sources.sinks import child, save_and_reload, write_lines, write_table
 from streamtally.sources.tables import read_table
@@ -43,7 +43,7 @@ def word_sum_requests(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Answer each 'words' call with the sum of its words' counts; written as a table."""
     feed = read_table(spark, data_dir, "sentence_feed")
     requests = select_requests(read_table(spark, data_dir, "rpc_requests"), "words")
-    replies = word_sums(requests, word_counts(feed))
+    replies = word_sums(requests, counts_of_wanted(feed, split_words(requests, "args")))
     out_dir = out_dir or run_folder(spark, "word_sum_requests")
     return save_and_reload(spark, replies, child(out_dir, "replies"), sort_by=["request_id"])
 
@@ -53,7 +53,7 @@ def request_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = read_table(spark, data_dir, "sentence_feed")
     requests = select_requests(read_table(spark, data_dir, "rpc_requests"), "words")
     toks = split_words(requests, "args", keep=["request_id"], pos="pos")
-    return toks.join(word_counts(feed), "word", "left").select(
+    return toks.join(counts_of_wanted(feed, toks), "word", "left").select(
         "request_id", F.col("pos").cast("int"), "word", "count")
 
 
@@ -68,7 +68,8 @@ def dispatch(calls: DataFrame, feed: DataFrame, lists: DataFrame, edges: DataFra
     """(request_id, method, result, line) for every valid call."""
     words = select_requests(calls, "words")
     reach = select_requests(calls, "reach")
-    word_replies = word_sums(words, word_counts(feed), out="result").withColumn(
+    counts = counts_of_wanted(feed, split_words(words, "args"))
+    word_replies = word_sums(words, counts, out="result").withColumn(
         "method", F.lit("words"))
     reach_replies = reach_of_requests(reach, lists, edges, out="result").withColumn(
         "method", F.lit("reach"))
