@@ -97,6 +97,11 @@ def running_ordinal(df: DataFrame, order: str, keys: Iterable[str] = (),
         offsets = F.broadcast(offsets)  # at most `n` rows
     within = Window.partitionBy(*keys, "_range").orderBy(order)
     numbered = bucketed.withColumn("_rn", F.row_number().over(within))
-    return (numbered.join(offsets, [*keys, "_range"])
+    # Null keys are a group of their own, so match them null-safely.
+    offsets = offsets.select(*[F.col(k).alias(f"_off_{k}") for k in keys], "_range", "_offset")
+    on = [numbered["_range"] == offsets["_range"]] + [
+        numbered[k].eqNullSafe(offsets[f"_off_{k}"]) for k in keys]
+    return (numbered.join(offsets, on)
             .withColumn(out, (F.col("_offset") + F.col("_rn")).cast("bigint"))
-            .drop("_order_value", "_range", "_rn", "_offset"))
+            .drop(offsets["_range"])
+            .drop("_order_value", "_range", "_rn", "_offset", *[f"_off_{k}" for k in keys]))
