@@ -94,7 +94,7 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
               .filter(F.col("share") >= FOUND_SHARE)
               .groupBy("row").agg(F.max("share").alias("share"), F.collect_set("label").alias("more")))
     none = F.array().cast("array<string>")
-    joined = lambda labels: F.array_join(F.array_sort(labels), ",")
+    joined = lambda labels: F.array_join(F.sort_array(labels), ",")
     base = F.coalesce("base", none)
     return rows.join(places, "row", "left").join(merged, "row", "left").select(
         F.col("id").alias(id_col), "n_words", F.coalesce("n_base", F.lit(0)).cast("long").alias("n_base"),

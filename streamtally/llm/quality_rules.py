@@ -24,12 +24,12 @@ UNSEEN = 0.01  # documents that stand in for a kind of vote never seen, so its o
 #: Rule name: (measure, good when, bad when) over the columns of ``text_statistics``.
 RULES = {
     "length": ("n_words", "x >= 100", "x < 50"),
-    "word_length": ("word_chars / n_words", "x between 3 and 12", "x < 2 or x > 20"),
-    "symbols": ("n_symbols / n_words", "x < 0.05", "x > 0.2"),
-    "repeated_lines": ("n_dup_lines / n_lines", "x < 0.1", "x > 0.3"),
-    "repeated_words": ("n_repeat_words / n_words", "x < 0.2", "x > 0.4"),
-    "shouting": ("n_shouted / n_words", "x < 0.1", "x > 0.3"),
-    "sentences": ("n_ended_lines / n_lines", "x > 0.6", "x < 0.2"),
+    "word_length": ("word_chars / nullif(n_words, 0)", "x between 3 and 12", "x < 2 or x > 20"),
+    "symbols": ("n_symbols / nullif(n_words, 0)", "x < 0.05", "x > 0.2"),
+    "repeated_lines": ("n_dup_lines / nullif(n_lines, 0)", "x < 0.1", "x > 0.3"),
+    "repeated_words": ("n_repeat_words / nullif(n_words, 0)", "x < 0.2", "x > 0.4"),
+    "shouting": ("n_shouted / nullif(n_words, 0)", "x < 0.1", "x > 0.3"),
+    "sentences": ("n_ended_lines / nullif(n_lines, 0)", "x > 0.6", "x < 0.2"),
 }
 
 
@@ -56,18 +56,17 @@ def text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return visible.withColumns({
         "word_chars": F.length(F.array_join(words, "")).cast("long"),
         "n_dup_lines": (F.size(lines) - F.size(F.array_distinct(lines))).cast("long"),
-        "_repeats": F.when(F.size(windows) > F.size(F.array_distinct(windows)), _repeated_starts(windows)),
-    }).withColumn("n_repeat_words", F.coalesce(_covered("_repeats"), F.lit(0)).cast("long")).drop(
-        "_words", "_lines", "_windows", "_repeats")
-
-
-def _repeated_starts(windows: Column) -> Column:
-    """Ascending positions of the hashes that occur twice or more."""
-    placed = F.array_sort(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-    with_next = F.zip_with(placed, F.slice(placed, 2, F.size(windows)), lambda a, b: F.struct(
-        a["i"].alias("i"), (a["h"] == b["h"]).alias("same"), b["i"].alias("next")))
-    repeated = F.filter(with_next, lambda p: p["same"])
-    return F.array_sort(F.array_union(F.transform(repeated, lambda p: p["i"]), F.transform(repeated, lambda p: p["next"])))
+        "_placed": F.when(F.size(windows) > F.size(F.array_distinct(windows)), F.sort_array(
+            F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))),
+    }).withColumn("_repeats", _repeated_starts(F.col("_placed"))).withColumn("n_repeat_words", F.coalesce(_covered("_repeats"), F.lit(0)).cast("long")).drop(
+        "_words", "_lines", "_windows", "_placed", "_repeats")
+
+
+def _repeated_starts(placed: Column) -> Column:
+    """Ascending positions of the hashes that have an equal neighbour in ``placed``, which is sorted by hash."""
+    repeated = F.filter(placed, lambda p, k: (p["h"] == F.get(placed, k + 1)["h"]) | (
+        (k > 0) & (p["h"] == F.get(placed, k - 1)["h"])))
+    return F.sort_array(F.transform(repeated, lambda p: p["i"]))
 
 
 def _covered(starts: str) -> Column:
