@@ -25,12 +25,11 @@ def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.xxhash64(F.col(id_col), text).alias("row"), F.col(id_col).alias("id"), text.alias("text"))
 
 
-def _lines(keyed: DataFrame) -> DataFrame:
-    """Lines with at least ``MIN_WORDS`` words: where they stand, their words and hash."""
-    return (keyed.select("row", "id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-            .withColumn("words", F.array_remove(F.split("line", SPACES), ""))
-            .filter(F.size("words") >= MIN_WORDS)
-            .select("row", "id", "at", "words", F.xxhash64("words").alias("line")))
+def _split(keyed: DataFrame) -> DataFrame:
+    """One row per line with at least ``MIN_WORDS`` words."""
+    return (keyed.select("row", "id", F.posexplode(F.split("text", "\n")).alias("at", "raw"))
+            .withColumn("words", F.array_remove(F.split("raw", SPACES), ""))
+            .filter(F.size("words") >= MIN_WORDS))
 
 
 def _half_keys() -> Column:
@@ -46,58 +45,60 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     Earlier means a smaller id, then an earlier line; a null id comes last.
     """
-    spark = docs.sparkSession
-    ensure_checkpoint_dir(spark)
-    lines = _lines(_keyed(docs, id_col, text_col))
+    ensure_checkpoint_dir(docs.sparkSession)
+    keyed, keys = _keyed(docs, id_col, text_col), _half_keys()
+    halves = [f"half{i}" for i in range(4)]
+    lines = _split(keyed).select(
+        "row", "id", "at", F.xxhash64("words").alias("line"), F.xxhash64("raw").alias("raw"),
+        *[keys[i].alias(k) for i, k in enumerate(halves)]).checkpoint()
     place = F.struct(F.col("id").isNull().alias("none"), "id", "row", "at")
-    keys = _half_keys()
-    distinct = (lines.select("line", place.alias("place"), *[keys[i].alias(f"k{i}") for i in range(4)])
-                .groupBy("line").agg(F.min("place").alias("first"), *[F.min(f"k{i}").alias(f"k{i}") for i in range(4)])
-                .checkpoint())
-    halves = distinct.select("line", F.explode(F.array_distinct(F.array("k0", "k1", "k2", "k3"))).alias("half")).dropna()
-    shared = halves.groupBy("half").agg(F.min("line").alias("a"), F.max("line").alias("b")).filter("a <> b").select("half")
-    hopeful = halves.join(shared, "half").select("line").distinct()
-    texts = (lines.select("line", "words").join(hopeful, "line").groupBy("line").agg(F.first("words").alias("words"))
-             .join(distinct.select("line", "first"), "line").checkpoint())
-    near = _earlier_neighbours(texts)
+    distinct = lines.groupBy("line").agg(F.min(place).alias("first"), F.min("raw").alias("raw"),
+                                         *[F.min(k).alias(k) for k in halves]).checkpoint()
+    half = distinct.select("line", F.explode(F.array_distinct(F.array(*halves))).alias("half")).dropna()
+    shared = half.groupBy("half").agg(F.min("line").alias("a"), F.max("line").alias("b")).filter("a <> b").select("half")
+    hopeful = distinct.select("line", "first", "raw").join(half.join(shared, "half").select("line").distinct(), "line")
+    texts = (keyed.select(F.explode(F.split("text", "\n")).alias("text")).select("text", F.xxhash64("text").alias("raw"))
+             .join(hopeful, "raw").dropDuplicates(["line"]).orderBy("first")
+             .select(F.monotonically_increasing_id().alias("rank"), "line",
+                     F.array_remove(F.split("text", SPACES), "").alias("words")).checkpoint())
+    near = texts.join(_earlier_neighbours(texts.select("rank", "words")), "rank").select("line")
     kept = distinct.join(near, "line", "left_anti").select("line", "first")
-    here = lines.select("row", "at", "line", place.alias("place"))
-    return (here.join(kept, "line", "left").filter(F.col("first").isNull() | (F.col("first") != F.col("place")))
-            .select("row", "at").distinct())
+    return (lines.select("row", "at", "line", place.alias("place")).join(kept, "line", "left")
+            .filter(F.col("first").isNull() | (F.col("first") != F.col("place"))).select("row", "at").distinct())
 
 
 def _earlier_neighbours(texts: DataFrame) -> DataFrame:
-    """Lines of ``(line, words, first)`` with an earlier line one word edit away."""
-    whole, before = Window.partitionBy("line"), Window.partitionBy("line").orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
-    # A text's hash is the exclusive or of its words' hashes with their places, so a
+    """Ranks of the lines of ``(rank, words)`` that are one word edit from a line of smaller rank."""
+    whole = Window.partitionBy("rank")
+    before = whole.orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
+    # A line's hash is the exclusive or of its words' hashes with their places, so a
     # deletion variant is what stands before the gap and what moves up behind it.
-    variants = (texts.select("line", "first", F.posexplode("words").alias("i", "word"))
-                .withColumns({"own": F.xxhash64("word", "i"), "moved": F.xxhash64("word", F.col("i") - 1)})
-                .withColumns({"head": F.bit_xor("own").over(before).bitwiseXOR(F.col("own")),
-                              "tail": F.bit_xor("moved").over(whole).bitwiseXOR(F.bit_xor("moved").over(before)),
-                              "all": F.bit_xor("own").over(whole)})
-                .withColumn("key", F.col("head").bitwiseXOR(F.col("tail"))))
-    member = F.struct("first", "line", "i")
-    replaced = variants.select("key", F.col("i").alias("gap"), "line", "first", "i")
-    shorter = variants.filter("i = 0").select(F.col("all").alias("key"), "line", "first")
-    longer = variants.select("key", "line", "first", "i")
-    earliest = replaced.groupBy("key", "gap").agg(F.min(member).alias("m"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    same_length = replaced.join(earliest, ["key", "gap"]).filter("first > m.first").select(
-        "line", F.col("m.line").alias("partner"), "i", F.lit(0).alias("more"))
-    least_longer = longer.groupBy("key").agg(F.min(member).alias("m"))
-    has_longer = shorter.join(least_longer, "key").filter("first > m.first").select(
-        "line", F.col("m.line").alias("partner"), F.col("m.i").alias("i"), F.lit(-1).alias("more"))
-    least_shorter = shorter.groupBy("key").agg(F.min(F.struct("first", "line")).alias("m"))
-    has_shorter = longer.join(least_shorter, "key").filter("first > m.first").select(
-        "line", F.col("m.line").alias("partner"), "i", F.lit(1).alias("more"))
-    pairs = same_length.union(has_longer).union(has_shorter).groupBy("line", "partner").agg(
-        F.min(F.struct("i", "more")).alias("edit"))
-    gap = lambda words: F.concat(F.slice(words, 1, F.col("edit.i")), F.slice(words, F.col("edit.i") + 2, F.size(words)))
-    a, b = F.col("words"), F.col("partner_words")
-    equal = (F.when(F.col("edit.more") == 0, gap(a) == gap(b)).when(F.col("edit.more") > 0, gap(a) == b).otherwise(a == gap(b)))
-    return (pairs.join(texts.select("line", "words"), "line")
-            .join(texts.select(F.col("line").alias("partner"), F.col("words").alias("partner_words")), "partner")
-            .filter(equal).select("line").distinct())
+    variants = (texts.select("rank", F.posexplode("words").alias("i", "word"))
+                .select("rank", "i", F.xxhash64("word", "i").alias("own"), F.xxhash64("word", F.col("i") - 1).alias("moved"))
+                .select("rank", "i", F.bit_xor("own").over(whole).alias("all"),
+                        F.bit_xor("own").over(before).bitwiseXOR(F.col("own")).bitwiseXOR(F.bit_xor("moved").over(whole))
+                        .bitwiseXOR(F.bit_xor("moved").over(before)).alias("key")))
+    whole_lines = variants.filter("i = 0").select(F.col("all").alias("key"), "rank")
+    gaps = variants.select("key", "rank", "i")
+    least = lambda rows, *by: rows.groupBy(*by).agg(F.min("rank").alias("partner"))
+    replaced = gaps.join(least(gaps, "key", "i"), ["key", "i"])
+    pairs = (replaced.select("rank", "partner")
+             .union(whole_lines.join(least(gaps, "key"), "key").select("rank", "partner"))
+             .union(gaps.join(least(whole_lines, "key"), "key").select("rank", "partner"))
+             .filter("partner < rank").distinct())
+    return (pairs.join(texts, "rank")
+            .join(texts.select(F.col("rank").alias("partner"), F.col("words").alias("other")), "partner")
+            .filter(_one_word_apart(F.col("words"), F.col("other"))).select("rank").distinct())
+
+
+def _one_word_apart(a: Column, b: Column) -> Column:
+    """Whether two lines are equal around the first word in which they differ."""
+    differ = F.filter(F.sequence(F.lit(0), F.least(F.size(a), F.size(b))), lambda i: ~F.get(a, i).eqNullSafe(F.get(b, i)))
+    first = F.coalesce(F.get(differ, F.lit(0)), F.least(F.size(a), F.size(b)))
+    rest = lambda words, start: F.slice(words, start + 1, F.size(words))
+    return (F.when(F.size(a) == F.size(b), rest(a, first + 1) == rest(b, first + 1))
+            .when(F.size(a) == F.size(b) + 1, rest(a, first + 1) == rest(b, first))
+            .when(F.size(a) + 1 == F.size(b), rest(a, first) == rest(b, first + 1)).otherwise(False))
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
