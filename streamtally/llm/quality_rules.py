@@ -138,9 +138,11 @@ def keep_good(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     The rules are fitted on all rows; null, empty and short texts fail.
     """
-    own = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
-    fitted = fit_rules(text_statistics(own.select("text")))
-    return judge(text_statistics(own), fitted).filter("kept").select("row.*")
+    ensure_checkpoint_dir(docs.sparkSession)
+    content = F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
+    statistics = text_statistics(docs.select(F.col(text_col).alias("text"), content.alias("content"))).drop("text").checkpoint()
+    good = judge(statistics, fit_rules(statistics)).filter("kept").select("content").distinct()
+    return docs.select(F.struct("*").alias("row"), content.alias("content")).join(good, "content", "left_semi").select("row.*")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
