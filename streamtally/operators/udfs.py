@@ -11,10 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import udtf
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from streamtally.functions.text import split_java_style
 from streamtally.operators.partitioning import spread_for_python
@@ -48,7 +50,7 @@ def combine_by_key(df: DataFrame, keys: list[str], value: str | None,
     """Fold each key's rows with a user combiner, partial then final.
 
     Each input partition is folded in Python to one partial per key
-    (``mapInPandas``); the partials are hash-partitioned by key and each
+    (``mapInArrow``); the partials are hash-partitioned by key and each
     partition folds its partials with ``combine``. A key has at most one
     partial per input partition, so even the hottest key sends few rows
     through the shuffle. ``combine`` must be associative and commutative.
@@ -58,24 +60,29 @@ def combine_by_key(df: DataFrame, keys: list[str], value: str | None,
     partial_schema = ", ".join(
         [f"`{k}` {df.schema[k].dataType.simpleString()}" for k in keys] + [f"`{out}` {result_type}"])
 
-    def fold(batches: Iterator[pd.DataFrame], lift: Callable, start: Callable,
-             values: int | None) -> Iterator[pd.DataFrame]:
+    arrow_schema = to_arrow_schema(StructType.fromDDL(partial_schema))
+
+    # Arrow keeps null keys and large integers as they are, where pandas would turn them into floats.
+    def fold(batches: Iterator[pa.RecordBatch], lift: Callable, start: Callable,
+             values: int | None) -> Iterator[pa.RecordBatch]:
         acc: dict = {}
-        for pdf in batches:
-            for row in pdf.itertuples(index=False, name=None):
+        for batch in batches:
+            for row in zip(*[column.to_pylist() for column in batch.columns]):
                 k = row[:len(keys)]
                 v = lift(row[values] if values is not None else None)
                 acc[k] = combine(acc[k], v) if k in acc else start(v)
         if acc:
-            yield pd.DataFrame([list(k) + [v] for k, v in acc.items()], columns=keys + [out])
+            columns = [*zip(*acc), list(acc.values())]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, field.type) for c, field in zip(columns, arrow_schema)], schema=arrow_schema)
 
-    def fold_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def fold_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return fold(batches, init, lambda v: combine(zero(), v), len(keys) if value else None)
 
-    def fold_partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def fold_partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return fold(batches, lambda v: v, lambda v: v, len(keys))
 
     ship_package(df.sparkSession)
-    partials = spread_for_python(df.select(*cols)).mapInPandas(fold_rows, partial_schema)
+    partials = spread_for_python(df.select(*cols)).mapInArrow(fold_rows, partial_schema)
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return partials.repartition(n, *keys).mapInPandas(fold_partials, partial_schema)
+    return partials.repartition(n, *keys).mapInArrow(fold_partials, partial_schema)

@@ -13,11 +13,11 @@ from streamtally.functions.text import DUCKDB_TOKENS
 from streamtally.operators.asof import counts_as_of
 from streamtally.operators.lookups import answer_requests, select_requests
 from streamtally.operators.rows import split_words
-from streamtally.plans.words import wanted_only
 from streamtally.sources.tables import read_table
 
 # Arrival instants are counted in milliseconds from this instant (UTC).
 ARRIVAL_EPOCH = "2026-01-01 00:00:00"
+ARRIVAL_EPOCH_MICROS = 1_767_225_600_000_000
 
 
 def arrival_ms(msg_id: str = "msg_id"):
@@ -27,8 +27,7 @@ def arrival_ms(msg_id: str = "msg_id"):
 
 def instant_ms(ts: str):
     """Milliseconds from the arrival epoch to a timestamp, rounded down."""
-    base = F.unix_micros(F.to_timestamp(F.lit(ARRIVAL_EPOCH)))
-    return F.floor((F.unix_micros(F.col(ts)) - base) / 1000).cast("bigint")
+    return F.floor((F.unix_micros(F.col(ts)) - ARRIVAL_EPOCH_MICROS) / 1000).cast("bigint")
 
 
 def word_sums_as_of(requests: DataFrame, feed: DataFrame, bucket_ms: int = 60_000) -> DataFrame:
@@ -36,8 +35,7 @@ def word_sums_as_of(requests: DataFrame, feed: DataFrame, bucket_ms: int = 60_00
     asked = split_words(requests.withColumn("t", instant_ms("requested_at")), "args",
                         keep=["request_id", "t"])
     tokens = split_words(feed.withColumn("t", arrival_ms()), "sentence", keep=["t"])
-    events = (wanted_only(tokens, asked)
-              .groupBy("word", "t").agg(F.count(F.lit(1)).alias("n")))
+    events = tokens.groupBy("word", "t").agg(F.count(F.lit(1)).alias("n"))
     counts = counts_as_of(events, asked.select("word", "t"), "word", bucket_ms)
     sums = (asked.join(counts, ["word", "t"])
             .groupBy("request_id").agg(F.sum("count").cast("bigint").alias("sum")))

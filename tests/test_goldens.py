@@ -18,27 +18,26 @@ from streamtally.plans.requests import word_sums
 from streamtally.plans.words import word_counts
 
 CYCLE = [
-    "the cow jumped over the moon",
-    "the man went to the store and bought some candy",
-    "four score and seven years ago",
-    "how many apples can you eat",
-    "to be or not to be the person",
+    "rain fell on the quiet harbour",
+    "the keeper lit the lamp and watched the boats",
+    "nine boats left before rain",
+    "who lit the lamp",
+    "on and on the rain fell",
 ]
 
+# Nobody follows sven, and tove has no rows at all.
 URL_TWEETERS = [
-    ("foo.example/blog/1", ["sally", "bob", "tim", "george", "nathan"]),
-    ("eng.example/blog/5", ["adam", "david", "sally", "nathan"]),
-    ("tech.example/blog/123", ["tim", "mike", "john"]),
+    ("harbour.example/log/3", ["ines", "otto", "pavel"]),
+    ("harbour.example/log/8", ["otto", "runa"]),
+    ("tides.example/now", ["runa", "sven", "tove"]),
 ]
 
 FOLLOWERS = {
-    "sally": ["bob", "tim", "alice", "adam", "jim", "chris", "jai"],
-    "bob": ["sally", "nathan", "jim", "mary", "david", "vivian"],
-    "tim": ["alex"],
-    "nathan": ["sally", "bob", "adam", "harry", "chris", "vivian", "emily", "jordan"],
-    "adam": ["david", "carissa"],
-    "mike": ["john", "bob"],
-    "john": ["alice", "nathan", "jim", "mike", "bob"],
+    "ines": ["otto", "mira", "kato", "wen"],
+    "otto": ["mira", "lena", "ines"],
+    "pavel": ["kato"],
+    "runa": ["lena", "wen", "otto", "hugo", "yara"],
+    "sven": [],
 }
 
 
@@ -55,59 +54,59 @@ def _lists(spark):
     return spark.createDataFrame(URL_TWEETERS, "url string, tweeters array<string>")
 
 
-def test_one_cycle_has_36_tokens_and_28_words(spark):
+def test_words_of_one_cycle(spark):
     counts = {r.word: r["count"] for r in word_counts(_feed(spark, CYCLE)).collect()}
-    assert len(counts) == 28
-    assert sum(counts.values()) == 36
-    assert (counts["the"], counts["to"], counts["and"], counts["be"]) == (5, 3, 2, 2)
+    assert len(counts) == 16
+    assert sum(counts.values()) == 30
+    assert (counts["the"], counts["rain"], counts["on"], counts["lamp"]) == (6, 3, 3, 2)
 
 
 def test_counts_scale_with_cycles(spark):
     counts = {r.word: r["count"] for r in word_counts(_feed(spark, CYCLE * 3)).collect()}
-    assert counts["the"] == 15 and sum(counts.values()) == 108
+    assert counts["the"] == 18 and sum(counts.values()) == 90
 
 
 def test_word_sum_goldens(spark):
     counts = word_counts(_feed(spark, CYCLE))
-    args = ["cat the dog jumped", "to be", "the the", "cat dog", "The", "", " ", None]
+    args = ["cat the dog rain", "lit lamp", "the the", "cat dog", "The", "", " ", None]
     requests = spark.createDataFrame(list(enumerate(args)), "request_id long, args string")
     got = {r.request_id: r["sum"] for r in word_sums(requests, counts).collect()}
-    assert got == {0: 6, 1: 5, 2: 10, 3: 0, 4: 0, 5: 0, 6: 0, 7: 0}
+    assert got == {0: 9, 1: 4, 2: 12, 3: 0, 4: 0, 5: 0, 6: 0, 7: 0}
 
 
 def test_word_sum_after_first_batch_and_two_cycles(spark):
-    requests = spark.createDataFrame([(0, "cat the dog jumped")], "request_id long, args string")
+    requests = spark.createDataFrame([(0, "cat the dog rain")], "request_id long, args string")
     first = word_sums(requests, word_counts(_feed(spark, CYCLE[:3]))).first()["sum"]
     twice = word_sums(requests, word_counts(_feed(spark, CYCLE * 2))).first()["sum"]
-    assert (first, twice) == (5, 12)
+    assert (first, twice) == (6, 18)
 
 
 def test_equal_requests_stay_separate(spark):
     counts = word_counts(_feed(spark, CYCLE))
     requests = spark.createDataFrame([(1, "the"), (2, "the")], "request_id long, args string")
     got = sorted((r.request_id, r["sum"]) for r in word_sums(requests, counts).collect())
-    assert got == [(1, 5), (2, 5)]
+    assert got == [(1, 6), (2, 6)]
 
 
 def test_reach_goldens(spark):
-    args = ["aaa", "foo.example/blog/1", "eng.example/blog/5", "tech.example/blog/123"]
+    args = ["unknown", "harbour.example/log/3", "harbour.example/log/8", "tides.example/now"]
     requests = spark.createDataFrame(list(enumerate(args)), "request_id long, args string")
     got = {r.request_id: r.reach for r in reach_of_requests(requests, _lists(spark), _edges(spark)).collect()}
-    assert got == {0: 0, 1: 16, 2: 14, 3: 7}
+    assert got == {0: 0, 1: 6, 2: 7, 3: 5}
 
 
 def test_reach_ignores_repeated_edges_and_posters(spark):
     edges = _edges(spark)
-    lists = spark.createDataFrame([("u", ["sally", "sally", None, "tim"])], "url string, tweeters array<string>")
+    lists = spark.createDataFrame([("u", ["ines", "ines", None, "pavel"])], "url string, tweeters array<string>")
     once = {r.url: r.reach for r in reach_from_lists(lists, edges).collect()}
     twice = {r.url: r.reach for r in reach_from_lists(lists, edges.unionAll(edges)).collect()}
-    assert once == twice == {"u": 8}
+    assert once == twice == {"u": 4}
 
 
 def test_audience_is_distinct_followers(spark):
-    pairs = audience_from_lists(_lists(spark), _edges(spark)).filter(F.col("url") == "foo.example/blog/1")
+    pairs = audience_from_lists(_lists(spark), _edges(spark)).filter(F.col("url") == "harbour.example/log/3")
     followers = sorted(r.follower for r in pairs.collect())
-    assert len(followers) == 16 and len(set(followers)) == 16
+    assert followers == ["ines", "kato", "lena", "mira", "otto", "wen"]
 
 
 def test_match_counter_ordinals(spark):
