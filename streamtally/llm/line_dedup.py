@@ -10,13 +10,17 @@ with another line; all others are spared the variants.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from streamtally.session import ensure_checkpoint_dir
 
 SPACES = r"[\x20\x09-\x0D]+"
+UNEVEN = ["  ", "\t", "\v", "\f", "\r"]  # within a line, all but single spaces between words
 MIN_WORDS = 3    # shorter lines are headings, marks or breaks, and always stay
 NEAR_WORDS = 10  # from here on a line may differ in one word; shorter ones must be equal
+ENOUGH_WORDS = r"(?:[^\x20\x09-\x0D]+[\x20\x09-\x0D]+){%d}[^\x20\x09-\x0D]" % (MIN_WORDS - 1)
 
 
 def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -25,19 +29,23 @@ def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.xxhash64(F.col(id_col), text).alias("row"), F.col(id_col).alias("id"), text.alias("text"))
 
 
-def _split(keyed: DataFrame) -> DataFrame:
-    """One row per line with at least ``MIN_WORDS`` words."""
-    return (keyed.select("row", "id", F.posexplode(F.split("text", "\n")).alias("at", "raw"))
-            .withColumn("words", F.array_remove(F.split("raw", SPACES), ""))
-            .filter(F.size("words") >= MIN_WORDS))
+def _plain(raw: Column) -> Column:
+    """The words of a line joined by single spaces; most lines are so already."""
+    uneven = reduce(Column.__or__, [raw.contains(s) for s in UNEVEN], raw.startswith(" ") | raw.endswith(" "))
+    return F.when(uneven, F.trim(F.regexp_replace(raw, SPACES, " "))).otherwise(raw)
+
 
+def _half_keys() -> list[Column]:
+    """Hashes of a line's first and last halves, cut so that lines one word apart share one.
 
-def _half_keys() -> Column:
-    """Hashes of a line's first and last halves, cut so that lines one word apart share one."""
-    n = F.size("words")
-    cuts = [F.floor(n / 2).cast("int"), F.floor((n - 1) / 2).cast("int")]
-    return F.array(*[F.when(n >= NEAR_WORDS, F.xxhash64(F.lit(side), a, F.slice("words", start, a)))
-                     for a in cuts for side, start in (("first", F.lit(1)), ("last", n - a + 1))])
+    A half leaves out the middle word of an odd number; an even number is also
+    cut one word shorter, as it meets lines with one word less.
+    """
+    n = F.octet_length("words") - F.octet_length(F.replace("words", F.lit(" "), F.lit(""))) + 1
+    half = F.floor(n / 2).cast("int")
+    part = lambda count: F.call_function("substring_index", F.col("words"), F.lit(" "), count)
+    return [F.when((n >= NEAR_WORDS) & fits, F.xxhash64(F.lit(side), part(count)))
+            for fits, a in ((F.lit(True), half), (n % 2 == 0, half - 1)) for side, count in (("first", a), ("last", -a))]
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -48,19 +56,20 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ensure_checkpoint_dir(docs.sparkSession)
     keyed, keys = _keyed(docs, id_col, text_col), _half_keys()
     halves = [f"half{i}" for i in range(4)]
-    lines = _split(keyed).select(
-        "row", "id", "at", F.xxhash64("words").alias("line"), F.xxhash64("raw").alias("raw"),
-        *[keys[i].alias(k) for i, k in enumerate(halves)]).checkpoint()
+    lines = (keyed.select("row", "id", F.posexplode(F.split("text", "\n")).alias("at", "raw"))
+             .filter(F.col("raw").rlike(ENOUGH_WORDS)).withColumn("words", _plain(F.col("raw")))
+             .select("row", "id", "at", F.xxhash64("words").alias("line"), F.xxhash64("raw").alias("raw"),
+                     *[key.alias(k) for k, key in zip(halves, keys)]).checkpoint())
     place = F.struct(F.col("id").isNull().alias("none"), "id", "row", "at")
     distinct = lines.groupBy("line").agg(F.min(place).alias("first"), F.min("raw").alias("raw"),
                                          *[F.min(k).alias(k) for k in halves]).checkpoint()
-    half = distinct.select("line", F.explode(F.array_distinct(F.array(*halves))).alias("half")).dropna()
+    half = distinct.select("line", F.explode(F.array(*halves)).alias("half")).dropna()
     shared = half.groupBy("half").agg(F.min("line").alias("a"), F.max("line").alias("b")).filter("a <> b").select("half")
     hopeful = distinct.select("line", "first", "raw").join(half.join(shared, "half").select("line").distinct(), "line")
     texts = (keyed.select(F.explode(F.split("text", "\n")).alias("text")).select("text", F.xxhash64("text").alias("raw"))
              .join(hopeful, "raw").dropDuplicates(["line"]).orderBy("first")
              .select(F.monotonically_increasing_id().alias("rank"), "line",
-                     F.array_remove(F.split("text", SPACES), "").alias("words")).checkpoint())
+                     F.split(_plain(F.col("text")), " ").alias("words")).checkpoint())
     near = texts.join(_earlier_neighbours(texts.select("rank", "words")), "rank").select("line")
     kept = distinct.join(near, "line", "left_anti").select("line", "first")
     return (lines.select("row", "at", "line", place.alias("place")).join(kept, "line", "left")
@@ -73,7 +82,8 @@ def _earlier_neighbours(texts: DataFrame) -> DataFrame:
     before = whole.orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
     # A line's hash is the exclusive or of its words' hashes with their places, so a
     # deletion variant is what stands before the gap and what moves up behind it.
-    variants = (texts.select("rank", F.posexplode("words").alias("i", "word"))
+    # Lines are dealt out by rank before they are cut into words, which then stay in place.
+    variants = (texts.repartition("rank").select("rank", F.posexplode("words").alias("i", "word"))
                 .select("rank", "i", F.xxhash64("word", "i").alias("own"), F.xxhash64("word", F.col("i") - 1).alias("moved"))
                 .select("rank", "i", F.bit_xor("own").over(whole).alias("all"),
                         F.bit_xor("own").over(before).bitwiseXOR(F.col("own")).bitwiseXOR(F.bit_xor("moved").over(whole))
