@@ -20,7 +20,6 @@ SPACES = r"[\x20\x09-\x0D]+"
 UNEVEN = ["  ", "\t", "\v", "\f", "\r"]  # within a line, all but single spaces between words
 MIN_WORDS = 3    # shorter lines are headings, marks or breaks, and always stay
 NEAR_WORDS = 10  # from here on a line may differ in one word; shorter ones must be equal
-ENOUGH_WORDS = r"(?:[^\x20\x09-\x0D]+[\x20\x09-\x0D]+){%d}[^\x20\x09-\x0D]" % (MIN_WORDS - 1)
 
 
 def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -29,6 +28,11 @@ def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.xxhash64(F.col(id_col), text).alias("row"), F.col(id_col).alias("id"), text.alias("text"))
 
 
+def _has_words(raw: Column, count: int) -> Column:
+    """Whether a line has ``count`` words or more; reads no further than that, and never goes back."""
+    return raw.rlike(r"^[\x20\x09-\x0D]*+(?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]++){%d}[^\x20\x09-\x0D]" % (count - 1))
+
+
 def _plain(raw: Column) -> Column:
     """The words of a line joined by single spaces; most lines are so already."""
     uneven = reduce(Column.__or__, [raw.contains(s) for s in UNEVEN], raw.startswith(" ") | raw.endswith(" "))
@@ -57,7 +61,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     keyed, keys = _keyed(docs, id_col, text_col), _half_keys()
     halves = [f"half{i}" for i in range(4)]
     lines = (keyed.select("row", "id", F.posexplode(F.split("text", "\n")).alias("at", "raw"))
-             .filter(F.col("raw").rlike(ENOUGH_WORDS)).withColumn("words", _plain(F.col("raw")))
+             .filter(_has_words(F.col("raw"), MIN_WORDS)).withColumn("words", _plain(F.col("raw")))
              .select("row", "id", "at", F.xxhash64("words").alias("line"), F.xxhash64("raw").alias("raw"),
                      *[key.alias(k) for k, key in zip(halves, keys)]).checkpoint())
     place = F.struct(F.col("id").isNull().alias("none"), "id", "row", "at")
@@ -66,8 +70,8 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     half = distinct.select("line", F.explode(F.array(*halves)).alias("half")).dropna()
     shared = half.groupBy("half").agg(F.min("line").alias("a"), F.max("line").alias("b")).filter("a <> b").select("half")
     hopeful = distinct.select("line", "first", "raw").join(half.join(shared, "half").select("line").distinct(), "line")
-    texts = (keyed.select(F.explode(F.split("text", "\n")).alias("text")).select("text", F.xxhash64("text").alias("raw"))
-             .join(hopeful, "raw").dropDuplicates(["line"]).orderBy("first")
+    texts = (keyed.select(F.explode(F.split("text", "\n")).alias("text")).filter(_has_words(F.col("text"), NEAR_WORDS))
+             .select("text", F.xxhash64("text").alias("raw")).join(hopeful, "raw").dropDuplicates(["line"]).orderBy("first")
              .select(F.monotonically_increasing_id().alias("rank"), "line",
                      F.split(_plain(F.col("text")), " ").alias("words")).checkpoint())
     near = texts.join(_earlier_neighbours(texts.select("rank", "words")), "rank").select("line")
