@@ -63,13 +63,12 @@ def top_n(df: DataFrame, n: int, order: list[Column], rank: str = "rank") -> Dat
 
 
 def running_ordinal(df: DataFrame, order: str, keys: Iterable[str] = (),
-                    out: str = "ordinal", buckets: int | None = None,
-                    relative_error: float = 0.001) -> DataFrame:
+                    out: str = "ordinal", buckets: int | None = None) -> DataFrame:
     """Number the rows 1, 2, 3, ... in ``order`` (per ``keys`` when given).
 
     A window over all rows would run in one task. Instead the order column is
     cut into ``buckets`` ranges of about equal row counts at approximate
-    quantiles; rows are numbered within (keys, range), and each range adds the
+    quantiles, off by a tenth of a range at most; rows are numbered within (keys, range), and each range adds the
     number of rows in the ranges before it. The quantiles are one pass over
     ``df`` (an action); the table of per-range counts has at most
     ``buckets`` rows per key, so it is small whatever the input size. Equal
@@ -79,7 +78,7 @@ def running_ordinal(df: DataFrame, order: str, keys: Iterable[str] = (),
     spark = df.sparkSession
     n = buckets or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     probes = [i / n for i in range(1, n)]
-    cuts = df.approxQuantile(order, probes, relative_error) if probes else []
+    cuts = df.approxQuantile(order, probes, 0.1 / n) if probes else []
     inner = sorted({float(c) for c in cuts})
     valued = df.withColumn("_order_value", F.col(order).cast("double"))
     if inner:

@@ -24,13 +24,9 @@ def partition_by_key(df: DataFrame, n: int, *keys: str) -> DataFrame:
 
 
 def spread_for_python(df: DataFrame) -> DataFrame:
-    """Give Python-heavy work at least one partition per core.
+    """Deal rows round-robin over the session's shuffle partitions before Python runs on them.
 
-    A small table stored as one Parquet row group is read by a single task;
-    before per-row Python it is spread round-robin over the cores. Input
-    that already has that many partitions is left as it is (no shuffle).
+    Python costs far more per row than the exchange, and the tasks come out even
+    however the rows are stored: one large Parquet row group is one task otherwise.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))

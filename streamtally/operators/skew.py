@@ -7,13 +7,12 @@ followed by a tenth of all edges and posted in thousands of lists yields
 most of the join's output from a handful of input rows, which neither input
 size nor AQE's skew detection (both look at input bytes) notices.
 
-``salted_join`` counts the rows of each key on both sides (two cheap
-aggregates over the key column), and for each key whose output would exceed
-``rows_per_task`` splits the larger side over several salt values and copies
-the matching rows of the smaller side once per salt. Other keys keep salt 0
-and are not copied. The salted inputs are hash-partitioned on (key, salt)
-into a fixed number of partitions, so the join's tasks each produce a
-bounded share of the output.
+``salted_join`` counts the rows of each key on both sides and lays the pairs of
+a key whose output exceeds ``rows_per_task`` out as a grid: left rows are
+dealt over its rows, right rows over its columns, and each cell is one
+partition key. A side that is small keeps one strip, so it is copied to the
+cells of the other side; where both are large, both are split. Other keys keep
+salt 0 and are not copied.
 """
 
 from __future__ import annotations
@@ -21,71 +20,64 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streamtally.session import run_folder
 
-def heavy_keys(left: DataFrame, right: DataFrame, key: str, rows_per_task: int,
-               max_salts: int = 1024, max_keys: int = 10_000) -> DataFrame:
-    """Keys whose join output reaches ``rows_per_task``, with their salt plan.
 
-    Columns: key, ``_salts`` (number of splits) and ``_split_left`` (whether
-    the left side is the one split). At most ``max_keys`` keys are kept (the
-    heaviest), so the table can be broadcast; any other key produces no more
-    output than the lightest key kept.
-    """
-    lc = left.groupBy(key).agg(F.count(F.lit(1)).alias("_l"))
-    rc = right.groupBy(key).agg(F.count(F.lit(1)).alias("_r"))
-    out = F.col("_l") * F.col("_r")
-    heavy = (lc.join(rc, key).withColumn("_out", out)
-             .filter(F.col("_out") >= rows_per_task)
-             .orderBy(F.desc("_out")).limit(max_keys))
-    bigger = F.greatest("_l", "_r")
-    salts = F.least(F.ceil(F.col("_out") / F.lit(rows_per_task)), F.lit(max_salts), bigger)
-    return heavy.select(key, salts.cast("int").alias("_salts"),
-                        (F.col("_l") > F.col("_r")).alias("_split_left"))
+def rows_per_key(df: DataFrame, key: str) -> DataFrame:
+    """``(key, _rows)``: the number of rows of each key."""
+    return df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
 
 
-def fanout_keys(left: DataFrame, key: str, min_rows: int = 16, max_salts: int = 64,
-                max_keys: int = 10_000) -> DataFrame:
-    """A salt plan from the left side alone, for joins whose right side is costly.
+def split_plan(left_rows: DataFrame, right_rows: DataFrame, key: str, rows_per_task: int) -> DataFrame:
+    """Keys whose join output exceeds ``rows_per_task``, with the splits of each side.
 
-    A key with ``l >= min_rows`` left rows multiplies each of its right rows
-    ``l`` times; its right rows are split over ``min(l, max_salts)`` salts and
-    its left rows copied to each. Counting only the left side avoids
-    evaluating an expensive right side twice. Same columns as ``heavy_keys``.
+    Takes two tables as ``rows_per_key`` gives them. With s the square root of
+    ``rows_per_task``, a side of n rows that meets m rows is cut into
+    n * min(m, s) / s^2 parts: cells hold up to s x s pairs, and a side of up to
+    s rows is never cut. Columns: key, ``_left_parts``, ``_right_parts``.
     """
-    counts = left.groupBy(key).agg(F.count(F.lit(1)).alias("_l"))
-    heavy = counts.filter(F.col("_l") >= min_rows).orderBy(F.desc("_l")).limit(max_keys)
-    return heavy.select(key, F.least(F.col("_l"), F.lit(max_salts)).cast("int").alias("_salts"),
-                        F.lit(False).alias("_split_left"))
+    both = left_rows.withColumnRenamed("_rows", "_l").join(right_rows.withColumnRenamed("_rows", "_r"), key)
+    edge = F.lit(float(rows_per_task) ** 0.5)
+    parts = lambda n, met: F.ceil(F.col(n) * F.least(F.col(met).cast("double"), edge) / F.lit(float(rows_per_task)))
+    return (both.select(key, parts("_l", "_r").alias("_left_parts"), parts("_r", "_l").alias("_right_parts"))
+            .filter("_left_parts > 1 or _right_parts > 1"))
 
 
-def _salted(df: DataFrame, heavy: DataFrame, key: str, spread_by: str, split: Column) -> DataFrame:
-    """Salt ``df``: split rows of heavy keys where ``split`` holds, else copy them."""
-    tagged = df.join(heavy, key, "left")
-    one_of = F.pmod(F.xxhash64(F.col(spread_by)), F.col("_salts")).cast("int")
-    every = F.sequence(F.lit(0), F.col("_salts") - 1)
-    salt = (F.when(F.col("_salts").isNull(), F.array(F.lit(0)))
-            .when(split, F.array(one_of))
-            .otherwise(every))
-    return tagged.withColumn("_salt", F.explode(salt)).drop("_salts", "_split_left")
+def _salted(df: DataFrame, plan: DataFrame, key: str, salts: Column) -> DataFrame:
+    """One copy of each row per salt; keys that are not in the plan have salt 0."""
+    return (df.join(plan, key, "left")
+            .withColumn("_salt", F.explode(F.when(F.col("_left_parts").isNull(), F.array(F.lit(0).cast("bigint")))
+                                           .otherwise(salts)))
+            .drop("_left_parts", "_right_parts"))
 
 
 def salted_join(left: DataFrame, right: DataFrame, key: str, left_spread: str,
-                right_spread: str, rows_per_task: int = 1_000_000,
-                partitions: int | None = None, heavy: DataFrame | None = None) -> DataFrame:
+                right_spread: str, rows_per_task: int = 1_000_000, partitions: int | None = None,
+                left_rows: DataFrame | None = None, right_rows: DataFrame | None = None) -> DataFrame:
     """Inner equi-join on ``key`` with output-heavy keys split over tasks.
 
-    ``left_spread`` / ``right_spread`` are columns whose hash picks the salt of
-    a row on the side being split. The result has the same rows as
+    ``left_spread`` / ``right_spread`` are columns whose hash picks the part of
+    a row on a side being split. ``left_rows`` / ``right_rows`` are the sides'
+    ``rows_per_key`` where the caller knows them already or can count them
+    without computing the side. The result has the same rows as
     ``left.join(right, key)``.
     """
     spark = left.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if heavy is None:
-        # Computed once and stored: both sides are salted from it.
-        heavy = heavy_keys(left, right, key, rows_per_task).checkpoint()
-    heavy = F.broadcast(heavy)
-    lsalted = _salted(left, heavy, key, left_spread, F.col("_split_left"))
-    rsalted = _salted(right, heavy, key, right_spread, ~F.col("_split_left"))
+    if left_rows is None:
+        left_rows = rows_per_key(left, key)
+    if right_rows is None:
+        right_rows = rows_per_key(right, key)
+    # As a stored table the plan has a size that Spark knows: it broadcasts the
+    # plan below its threshold, and beyond it joins by shuffle and splits skew.
+    folder = run_folder(spark, "split_plan")
+    split_plan(left_rows, right_rows, key, rows_per_task).write.parquet(folder)
+    plan = spark.read.parquet(folder)
+    part = lambda column, parts: F.pmod(F.xxhash64(F.col(column)), F.col(parts))
+    row, column = part(left_spread, "_left_parts"), part(right_spread, "_right_parts")
+    width = F.col("_right_parts")
+    lsalted = _salted(left, plan, key, F.sequence(row * width, row * width + width - 1))
+    rsalted = _salted(right, plan, key, F.sequence(column, column + (F.col("_left_parts") - 1) * width, width))
     # A fixed partition count: the inputs may be tiny while the output is
     # not, so the partitions must not be coalesced by input size.
     lpart = lsalted.repartition(n, key, "_salt")

@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.operators.aggregates import count_distinct_by_key, top_n
-from streamtally.operators.graph import (audience_from_lists, poster_occurrences,
+from streamtally.operators.graph import (audience_from_lists, distinct_posters, path_counts, poster_occurrences,
                                          reach_from_lists, two_hop)
 from streamtally.operators.lookups import answer_requests, keyed_lists, select_requests
 from streamtally.operators.rows import expand_list
-from streamtally.operators.skew import fanout_keys, salted_join
+from streamtally.operators.skew import salted_join
 from streamtally.operators.udfs import combine_by_key
 from streamtally.session import run_folder
 from streamtally.sources.sinks import child, save_and_reload
@@ -87,11 +87,11 @@ def reach_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = select_requests(read_table(spark, data_dir, "rpc_requests"), "reach")
     occ = poster_occurrences(requested_lists(requests, lists))
     paths = two_hop(occ, edges)
-    # A URL asked for by many requests repeats all its paths for each one:
-    # split its paths over tasks and copy its (few) request rows to each.
+    # A URL repeats all its paths for each request: its share is known from the
+    # posters' follower counts before any path is listed.
     asked = requests.select("request_id", F.col("args").alias("url"))
     per_request = salted_join(asked, paths, "url", left_spread="request_id",
-                              right_spread="follower", heavy=fanout_keys(asked, "url").checkpoint())
+                              right_spread="follower", right_rows=path_counts(occ, edges))
     return per_request.select(
         "request_id", "tweeter", "follower",
         F.explode(F.array_repeat(F.lit(0), F.col("times").cast("int"))).alias("_copy")
@@ -102,10 +102,11 @@ def reach_followers(spark: SparkSession, data_dir: str) -> DataFrame:
     """(request_id, follower, one = 1) for each distinct follower in a request's audience."""
     lists, edges = _tables(spark, data_dir)
     requests = select_requests(read_table(spark, data_dir, "rpc_requests"), "reach")
-    aud = audience_from_lists(requested_lists(requests, lists), edges)
+    wanted = requested_lists(requests, lists)
+    aud = audience_from_lists(wanted, edges)
     asked = requests.select("request_id", F.col("args").alias("url"))
     joined = salted_join(asked, aud, "url", left_spread="request_id", right_spread="follower",
-                         heavy=fanout_keys(asked, "url").checkpoint())
+                         right_rows=path_counts(distinct_posters(wanted), edges))  # at least the audience
     return joined.select("request_id", "follower", F.lit(1).alias("one"))
 
 
