@@ -18,7 +18,6 @@ from streamtally.session import ensure_checkpoint_dir
 
 SPACES = r"[\x20\x09-\x0D]+"
 UNEVEN = ["  ", "\t", "\v", "\f", "\r"]  # within a line, all but single spaces between words
-MIN_WORDS = 3    # shorter lines are headings, marks or breaks, and always stay
 NEAR_WORDS = 10  # from here on a line may differ in one word; shorter ones must be equal
 
 
@@ -53,7 +52,7 @@ def _half_keys() -> list[Column]:
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Return ``(row, at)`` of every line that repeats an earlier one.
+    """Return ``(row, at)`` of every line that repeats an earlier one; blank lines never do.
 
     Earlier means a smaller id, then an earlier line; a null id comes last.
     """
@@ -61,12 +60,12 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     keyed, keys = _keyed(docs, id_col, text_col), _half_keys()
     halves = [f"half{i}" for i in range(4)]
     lines = (keyed.select("row", "id", F.posexplode(F.split("text", "\n")).alias("at", "raw"))
-             .filter(_has_words(F.col("raw"), MIN_WORDS)).withColumn("words", _plain(F.col("raw")))
+             .filter(_has_words(F.col("raw"), 1)).withColumn("words", _plain(F.col("raw")))
              .select("row", "id", "at", F.xxhash64("words").alias("line"), F.xxhash64("raw").alias("raw"),
-                     *[key.alias(k) for k, key in zip(halves, keys)]).checkpoint())
+                     *[key.alias(k) for k, key in zip(halves, keys)]))
     place = F.struct(F.col("id").isNull().alias("none"), "id", "row", "at")
-    distinct = lines.groupBy("line").agg(F.min(place).alias("first"), F.min("raw").alias("raw"),
-                                         *[F.min(k).alias(k) for k in halves]).checkpoint()
+    distinct = lines.groupBy("line").agg(F.min(place).alias("first"), F.min("raw").alias("raw"), (F.count("*") > 1).alias("again"),
+                                         *[F.min(k).alias(k) for k in halves]).filter("again OR half0 IS NOT NULL").checkpoint()
     half = distinct.select("line", F.explode(F.array(*halves)).alias("half")).dropna()
     shared = half.groupBy("half").agg(F.min("line").alias("a"), F.max("line").alias("b")).filter("a <> b").select("half")
     hopeful = distinct.select("line", "first", "raw").join(half.join(shared, "half").select("line").distinct(), "line")
@@ -74,10 +73,14 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
              .select("text", F.xxhash64("text").alias("raw")).join(hopeful, "raw").dropDuplicates(["line"]).orderBy("first")
              .select(F.monotonically_increasing_id().alias("rank"), "line",
                      F.split(_plain(F.col("text")), " ").alias("words")).checkpoint())
-    near = texts.join(_earlier_neighbours(texts.select("rank", "words")), "rank").select("line")
-    kept = distinct.join(near, "line", "left_anti").select("line", "first")
-    return (lines.select("row", "at", "line", place.alias("place")).join(kept, "line", "left")
-            .filter(F.col("first").isNull() | (F.col("first") != F.col("place"))).select("row", "at").distinct())
+    near = texts.join(_earlier_neighbours(texts.select("rank", "words")), "rank").select("line").checkpoint()
+    # Of a line that is near an earlier one no copy stays, of any other the first.
+    marked = (distinct.filter("again").join(near, "line", "left_anti").select(
+        "line", F.col("first.row").alias("first_row"), F.col("first.at").alias("first_at"))
+              .unionByName(near, allowMissingColumns=True))
+    return (lines.select("line", "row", "at").join(marked, "line")
+            .filter(~(F.col("row").eqNullSafe(F.col("first_row")) & F.col("at").eqNullSafe(F.col("first_at"))))
+            .select("row", "at").distinct())
 
 
 def _earlier_neighbours(texts: DataFrame) -> DataFrame:
@@ -119,7 +122,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """Return the rows of ``docs`` with repeated lines taken out of the text, and their number as ``n_dropped``.
 
     Of lines that are equal, or one word apart if long, the earliest in the
-    corpus stays. White space between words does not count. Rows with equal id
+    corpus stays. Blank lines all stay. White space between words does not count. Rows with equal id
     and text are one document, so repeated rows keep the same lines. Null texts
     stay null. An existing column named ``n_dropped`` is replaced.
     """

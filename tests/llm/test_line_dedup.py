@@ -22,9 +22,9 @@ def plain(rows: list[tuple]) -> list[str | None]:
         kept = []
         for line in text.split("\n"):
             words = line.split()
-            repeated = len(words) >= 3 and any(w == words or len(words) >= 10 and len(w) >= 10 and one_apart(w, words)
+            repeated = any(w == words or len(words) >= 10 and len(w) >= 10 and one_apart(w, words)
                                                for w in seen)
-            if len(words) >= 3:
+            if words:
                 seen.append(words)
             if not repeated:
                 kept.append(line)
@@ -59,3 +59,10 @@ def test_odd_rows(spark):
     assert sorted(((r.doc_id or 9, r.text, r.n_dropped) for r in got.collect()), key=repr) == sorted(
         [(1, None, 0), (2, "", 0), (3, rows[2][1], 0), (3, rows[2][1], 0), (9, "left", 2)], key=repr)
     assert drop_repeated_lines(docs.filter(F.lit(False))).count() == 0
+
+
+def test_short_and_unspaced_lines(spark):
+    unspaced = "\u6587\u5b57" * 40
+    rows = [(1, f"Menu\n\n{unspaced}\nread more\n \n}}"), (2, f" Menu\n\n{unspaced}\nread  more\n \n}}\nnew")]
+    got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [(r.text, r.n_dropped) for r in got] == [(rows[0][1], 0), ("\n \nnew", 4)]
