@@ -4,16 +4,16 @@ A document is compared with an item through windows of the item's own length.
 Windows and items get SimHash fingerprints over their words, whose eight-bit
 blocks are looked up with up to two changed bits each: that meets every pair
 within 23 bits, since among eight blocks one must then have at most two. The
-exact similarity over weighted five-word shingles decides. Only windows that
-share a shingle with the item they are aligned to are built, for no other can
-be similar enough.
+exact similarity over weighted five-word shingles decides. Windows are built
+where a shared shingle has the same place as in an item, and, as parts of an item
+may stand in another order, wherever enough shared shingles lie close together.
 """
 
 from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from streamtally.session import ensure_checkpoint_dir
 
@@ -66,6 +66,26 @@ def _blocks(flips: list[int]) -> Column:
     return F.explode(F.flatten(F.array(*map(block, range(8)))))
 
 
+def _dense_starts(shared: DataFrame) -> DataFrame:
+    """Starts of the windows that hold enough of the shared shingles ``(content, length, size, pos)`` to be similar.
+
+    A window loses nothing when it moves on to its first shared shingle, and
+    gains nothing by moving past that one unless another enters at its end. So
+    the starts are those shared shingles before which another has just entered.
+    """
+    width = F.col("size") - SHINGLE + 1
+    order = Window.partitionBy("content", "length", "size").orderBy("x", F.desc("step"))
+    events = (shared.select("content", "length", "size", "pos").distinct()
+              .select("content", "length", "size", F.inline(F.array(
+                  F.struct((F.col("pos") - width + 1).alias("x"), F.lit(1).alias("step")),
+                  F.struct(F.col("pos").alias("x"), F.lit(-1).alias("step")))))
+              .withColumns({"entered": F.lag("step").over(order) == 1,
+                            "held": F.sum("step").over(order.rowsBetween(Window.unboundedPreceding, -1))}))
+    least = SIMILARITY / 2 * (width + F.least("length", "size") - SHINGLE + 1) - 1e-6
+    return events.filter((F.col("step") == -1) & F.col("entered") & (F.col("held") >= least)).select(
+        "content", "length", "size", F.col("x").alias("start"))
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """Return ``(id_col, item_col, first_word, n_words, similarity)`` for each document that holds an item.
@@ -84,10 +104,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
 
     content = F.md5(F.coalesce(F.col(text_col), F.lit("")))
     texts = docs.select(content.alias("content"), _words(text_col).alias("words"))
-    starts = (texts.select("content", F.size("words").alias("length"), F.posexplode(_shingles(F.col("words"))).alias("pos", "shingle"))
-              .join(probes, "shingle")
-              .select("content", "size", F.greatest(F.lit(0), F.least(
-                  F.col("pos") - F.col("at"), F.col("length") - F.col("size"))).alias("start")).distinct().checkpoint())
+    shared = (texts.select("content", F.size("words").alias("length"), F.posexplode(_shingles(F.col("words"))).alias("pos", "shingle"))
+              .join(probes, "shingle").select("content", "length", "size", "pos", "at").distinct().checkpoint())
+    starts = (shared.select("content", "length", "size", (F.col("pos") - F.col("at")).alias("start")).union(_dense_starts(shared))
+              .select("content", "size", F.greatest(F.lit(0), F.least("start", F.col("length") - F.col("size"))).alias("start"))
+              .distinct())
     places = starts.groupBy("content").agg(F.collect_list(F.struct("start", "size")).alias("places"))
     windows = (texts.join(places, "content").dropDuplicates(["content"])
                .select("content", "words", F.explode("places").alias("p"))
