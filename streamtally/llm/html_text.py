@@ -32,6 +32,10 @@ FOREIGN_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "b
                  "consent", "cookie", "cookies", "disqus", "footer", "menu", "modal", "nav", "navbar", "navigation", "newsletter",
                  "notice", "popup", "promo", "related", "share", "sharing", "sidebar", "social", "sponsor", "sponsored",
                  "subscribe", "toolbar", "widget"}
+#: Words that may stand beside those in a compound such as "site-footer"; "with-sidebar" tells of a layout instead.
+NAME_PARTS = {"area", "bar", "box", "links", "list", "main", "primary", "secondary", "section", "site", "slot"}
+#: Elements that hold the article whatever their names say of the page.
+NEVER_FOREIGN = {"html", "body", "main", "article"}
 #: Elements inside a line; any other tag ends a block.
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "mark", "q", "s",
           "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
@@ -40,6 +44,12 @@ HOSTS_HELD = 2_000  # wrappers held by a task before they are passed on
 KEY, FLAG, CHARS, PARTS = range(4)  # a wrapper node: element, "", "?", "+" or "*", text in its slots, inner nodes
 
 
+def names_foreign(names: str) -> bool:
+    """Whether one of the class names or ids, as a whole, marks a foreign region."""
+    parts = [set(re.findall(r"[a-z]+", name)) for name in names.split()]
+    return any(p & FOREIGN_NAMES and p <= FOREIGN_NAMES | NAME_PARTS for p in parts)
+
+
 class PageReader(HTMLParser):
     """Reads a page into ``(path, text)`` blocks and the structure around them."""
 
@@ -58,11 +68,10 @@ class PageReader(HTMLParser):
             self._leave("head")
         if tag in REGIONS or tag in FOREIGN:
             names = " ".join(v for k, v in attrs if k in ("class", "id") and v).lower()
-            names = re.findall(r"[a-z]+", names)
             above = self.open[-1]
-            foreign = above[3] or tag in FOREIGN or not FOREIGN_NAMES.isdisjoint(names) or (
+            foreign = above[3] or tag in FOREIGN or tag not in NEVER_FOREIGN and names_foreign(names) or (
                 tag == "header" and not re.search(r"/(article|main)\b", above[2] or ""))
-            node = [".".join([tag, *names[:2]]), "", 0, []]
+            node = [".".join([tag, *re.findall(r"[a-z]+", names)[:2]]), "", 0, []]
             above[1][PARTS].append(node)
             self.open.append((tag, node, None if foreign else f"{above[2]}/{node[KEY]}", foreign))
 

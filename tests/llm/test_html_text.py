@@ -7,7 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from streamtally.llm.html_text import PageReader, extract_text, fold, main_region, merge, page_texts
+from streamtally.llm.html_text import PageReader, article, extract_text, fold, main_region, merge, page_texts
 
 PAGE = """<!DOCTYPE html><html><head><title>Site</title><style>p{{}}</style></head><body><header><h1>Site name</h1></header>
 <nav><ul><li><a href=/>Home</a></ul></nav><div id="cookie-notice">We use cookies</div>
@@ -42,3 +42,9 @@ def test_pages_table(spark, sf):
         inner = re.sub(r"</?(?:p|br|h1|div|ul|li)\b[^>]*>", " ", inner)
         assert r.text == " ".join(html.unescape(re.sub(r"<[/a-z!][^>]*>", "", inner)).split())
         assert r.n_chars == len(r.text)
+
+
+def test_layout_names_do_not_hide_the_article():
+    page = PageReader('<body class="has-sidebar"><div class="content with-sidebar"><article class="post comments comments-open">'
+                      'Text<div class="ad-slot">Buy</div></article></div><div class="site-menu">Home</div></body>')
+    assert article(page, main_region(page.tree)) == "Text"
