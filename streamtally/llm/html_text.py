@@ -3,12 +3,14 @@
 Pages of a host share a template. Their structures are aligned one after the
 other into a wrapper, a regular expression without alternatives: where a part is
 missing on one side it becomes optional, where it recurs it becomes a repeated
-group, and text becomes a slot that counts what pages put there. The wrapper
-then tells which region of the host's pages holds the article.
+group, and text becomes a slot that counts what pages put there. Slots whose text
+is the same on every page belong to the template. The wrapper then tells which
+region of the host's pages holds the article.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 from collections.abc import Iterable, Iterator
@@ -39,6 +41,7 @@ NEVER_FOREIGN = {"html", "body", "main", "article"}
 #: Elements inside a line; any other tag ends a block.
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "mark", "q", "s",
           "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
+DIFFERENT_PAGES = 3  # from so many on, text that all pages of a host share is its template
 HOSTS_HELD = 2_000  # wrappers held by a task before they are passed on
 
 KEY, FLAG, CHARS, PARTS = range(4)  # a wrapper node: element, "", "?", "+" or "*", text in its slots, inner nodes
@@ -51,19 +54,26 @@ def names_foreign(names: str) -> bool:
 
 
 class PageReader(HTMLParser):
-    """Reads a page into ``(path, text)`` blocks and the structure around them."""
+    """Reads a page into ``(path, text, element)`` blocks and the structure around them."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str | None, str]] = []
+        self.blocks: list[tuple[str | None, str, int]] = []
         self.tree = ["", "", 0, []]
         self.open = [("", self.tree, "", False)]  # tag, node, path, foreign
         self.feed(html)
         self.close()
+        texts: dict[tuple[int, str], list[str]] = {}
+        for path, text, element in self.blocks:
+            if path is not None:
+                texts.setdefault((element, path), []).append(text)
+        #: Hash, path and length of the text that stands directly in each element.
+        self.slots = {e: (hashlib.blake2b(f"{p} {' '.join(words)}".encode("utf-8", "replace"), digest_size=8).hexdigest(),
+                          p, sum(map(len, words))) for (e, p), t in texts.items() if (words := "".join(t).split())}
 
     def handle_starttag(self, tag, attrs):
         if tag not in INLINE:
-            self.blocks.append((self.open[-1][2], " "))
+            self._add(" ")
         if tag == "body":
             self._leave("head")
         if tag in REGIONS or tag in FOREIGN:
@@ -83,13 +93,17 @@ class PageReader(HTMLParser):
     def handle_endtag(self, tag):
         self._leave(tag)
         if tag not in INLINE:
-            self.blocks.append((self.open[-1][2], " "))
+            self._add(" ")
 
     def handle_data(self, data):
         _, node, path, foreign = self.open[-1]
         if not foreign:
-            node[CHARS] += len(data)
-            self.blocks.append((path, data))
+            node[CHARS] += sum(map(len, data.split()))
+            self._add(data)
+
+    def _add(self, text: str) -> None:
+        _, node, path, _ = self.open[-1]
+        self.blocks.append((path, text, id(node)))
 
     def _leave(self, tag: str) -> None:
         if any(tag == o[0] for o in self.open[1:]):
@@ -122,6 +136,33 @@ def fold(nodes: list) -> list:
     return list(found.values())
 
 
+def host_of(page: PageReader) -> list:
+    """What one page tells of its host: wrapper, slots with the same text on all pages, and some different pages."""
+    same: dict[str, list] = {}
+    for key, path, chars in page.slots.values():
+        same[key] = [path, chars + (same[key][1] if key in same else 0)]
+    return [merge(page.tree, page.tree[:CHARS] + [0, []]), same, [hashlib.blake2b("".join(sorted(same)).encode(), digest_size=8).hexdigest()]]
+
+
+def join_hosts(a: list, b: list) -> list:
+    """Put together what two groups of pages tell of one host."""
+    same = {k: [path, chars + b[1][k][1]] for k, (path, chars) in a[1].items() if k in b[1]}
+    return [merge(a[0], b[0]), same, sorted({*a[2], *b[2]})[:DIFFERENT_PAGES]]
+
+
+def article_region(host: list) -> tuple[str, list[str]]:
+    """The region of a host's articles, and the slots in it that belong to the template."""
+    wrapper, same, different = host
+    if len(different) < DIFFERENT_PAGES:
+        return main_region(wrapper), []
+    for path, chars in same.values():
+        node = wrapper
+        for key in path.split("/")[1:]:
+            node = next(n for n in node[PARTS] if n[KEY] == key)
+        node[CHARS] -= chars
+    return main_region(wrapper), sorted(same)
+
+
 def main_region(wrapper: list) -> str:
     """Path of the region that holds the articles of a host.
 
@@ -146,19 +187,23 @@ def main_region(wrapper: list) -> str:
     return path
 
 
-def article(page: PageReader, region: str) -> str:
-    """Text of a page in a region; in the page's own main region if it lacks that one."""
-    def inside(where: str) -> str:
-        return " ".join("".join([t for p, t in page.blocks if t == " " or p is not None and (p == where or p.startswith(where + "/"))]).split())
+def article(page: PageReader, region: str, template: Iterable[str] = ()) -> str:
+    """Text of a page in a region without the template's; in the page's own main region if that leaves none."""
+    template = set(template)
+    fixed = {element for element, slot in page.slots.items() if slot[0] in template}
+
+    def inside(where: str, left_out: set[int]) -> str:
+        return " ".join("".join([t for p, t, e in page.blocks if t == " " or p is not None and e not in left_out and (
+            p == where or p.startswith(where + "/"))]).split())
 
-    return inside(region) or inside(main_region(page.tree))
+    return inside(region, fixed) or inside(region, set()) or inside(main_region(page.tree), set())
 
 
-def _wrappers(pages: Iterable[tuple[str, list]]) -> Iterator[pd.DataFrame]:
+def _wrappers(pages: Iterable[tuple[str, PageReader]]) -> Iterator[pd.DataFrame]:
     """Fold the structures of a stream of pages by host."""
     held: dict[str, list] = {}
-    for host, tree in pages:
-        held[host] = merge(held[host], tree) if host in held else merge(tree, tree[:CHARS] + [0, []])
+    for host, page in pages:
+        held[host] = join_hosts(held[host], host_of(page)) if host in held else host_of(page)
         if len(held) >= HOSTS_HELD:
             yield pd.DataFrame({"host": list(held), "wrapper": [json.dumps(w) for w in held.values()]})
             held = {}
@@ -166,25 +211,25 @@ def _wrappers(pages: Iterable[tuple[str, list]]) -> Iterator[pd.DataFrame]:
 
 
 def infer_regions(pages: DataFrame) -> DataFrame:
-    """Return ``(host, region)`` for the hosts of ``pages(host, html)``.
+    """Return ``(host, region, template)`` for the hosts of ``pages(host, html)``.
 
     Each task folds its own pages first, so a host with a third of all pages
     sends one wrapper per task; these are merged in two steps.
     """
     def of_pages(batches):
-        return _wrappers((h, PageReader(x).tree) for b in batches for h, x in zip(b["host"], b["html"]))
+        return _wrappers((h, PageReader(x)) for b in batches for h, x in zip(b["host"], b["html"]) if x)
 
     def merged(rows: pd.DataFrame) -> pd.DataFrame:
-        whole = reduce(merge, map(json.loads, rows["wrapper"]))
+        whole = reduce(join_hosts, map(json.loads, rows["wrapper"]))
         return pd.DataFrame({"host": [rows["host"].iloc[0]], "wrapper": [json.dumps(whole)]})
 
     def region(rows: pd.DataFrame) -> pd.DataFrame:
-        whole = reduce(merge, map(json.loads, rows["wrapper"]))
-        return pd.DataFrame({"host": [rows["host"].iloc[0]], "region": [main_region(whole)]})
+        where, template = article_region(reduce(join_hosts, map(json.loads, rows["wrapper"])))
+        return pd.DataFrame({"host": [rows["host"].iloc[0]], "region": [where], "template": [template]})
 
     return (pages.mapInPandas(of_pages, "host string, wrapper string")
             .withColumn("part", F.spark_partition_id() % 64).groupBy("host", "part").applyInPandas(merged, "host string, wrapper string")
-            .groupBy("host").applyInPandas(region, "host string, region string"))
+            .groupBy("host").applyInPandas(region, "host string, region string, template array<string>"))
 
 
 def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -200,11 +245,11 @@ def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html")
     columns = [c for c in pages.columns if c != "text"]
 
     @F.pandas_udf("string")
-    def text(html: pd.Series, region: pd.Series) -> pd.Series:
-        return pd.Series([article(PageReader(h), r) if h else "" for h, r in zip(html, region)], dtype=object)
+    def text(html: pd.Series, region: pd.Series, template: pd.Series) -> pd.Series:
+        return pd.Series([article(PageReader(h), r, t) if h else "" for h, r, t in zip(html, region, template)], dtype=object)
 
-    return (pages.select(F.struct(*columns).alias("page"), host.alias("host")).join(infer_regions(known), "host")
-            .select("page.*", text(f"page.{html_col}", "region").alias("text")))
+    return (pages.select(F.struct(*columns).alias("page"), host.alias("host")).join(infer_regions(known), "host", "left")
+            .select("page.*", text(f"page.{html_col}", "region", "template").alias("text")))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

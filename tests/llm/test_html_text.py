@@ -48,3 +48,9 @@ def test_layout_names_do_not_hide_the_article():
     page = PageReader('<body class="has-sidebar"><div class="content with-sidebar"><article class="post comments comments-open">'
                       'Text<div class="ad-slot">Buy</div></article></div><div class="site-menu">Home</div></body>')
     assert article(page, main_region(page.tree)) == "Text"
+
+
+def test_text_of_all_pages_is_template(spark):
+    pages = [(i, "//b.example/", f"<article><div>Read our news</div><div>Story {i}</div><p>End {i}</article>") for i in range(4)]
+    got = extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: f"Story {i} End {i}" for i in range(4)}
