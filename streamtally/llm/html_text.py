@@ -167,7 +167,7 @@ def main_region(wrapper: list) -> str:
     """Path of the region that holds the articles of a host.
 
     The article or main element with the most text; without one, the smallest
-    region that still has most of the text.
+    region that has all text which is neither foreign nor the template's.
     """
     def total(node):
         return node[CHARS] + sum(map(total, node[PARTS]))
@@ -182,7 +182,7 @@ def main_region(wrapper: list) -> str:
     if named:
         return max(named)[1]
     path, node = "", wrapper
-    while node[PARTS] and total(best := max(node[PARTS], key=total)) > 0.7 * total(node):
+    while node[PARTS] and total(best := max(node[PARTS], key=total)) == total(node) > 0:
         path, node = f"{path}/{best[KEY]}", best
     return path
 

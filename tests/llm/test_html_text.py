@@ -54,3 +54,10 @@ def test_text_of_all_pages_is_template(spark):
     pages = [(i, "//b.example/", f"<article><div>Read our news</div><div>Story {i}</div><p>End {i}</article>") for i in range(4)]
     got = extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
     assert {r.page_id: r.text for r in got} == {i: f"Story {i} End {i}" for i in range(4)}
+
+
+def test_lead_and_table_stay_with_the_article(spark):
+    page = "<body><div class=top>Our site</div><div class=page><div class=lead>Lead {0}</div><div class=rest>{1}</div><table><td>{0}</table></div>"
+    pages = [(i, "//c.example/", page.format(i, f"long text {i} " * 20)) for i in range(4)]
+    got = extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: f"Lead {i} " + f"long text {i} " * 20 + str(i) for i in range(4)}
