@@ -36,7 +36,8 @@ RULES = {
 def text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Append word, symbol, line and repetition counts of a text column.
 
-    A null text counts as no words. Words are runs of characters other than
+    Columns of ``docs`` with the names of the counts are replaced. A null text
+    counts as no words. Words are runs of characters other than
     ASCII white space; lines are cut at line feeds.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -139,10 +140,10 @@ def keep_good(docs: DataFrame, text_col: str = "text") -> DataFrame:
     The rules are fitted on all rows; null, empty and short texts fail.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    content = F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
-    statistics = text_statistics(docs.select(F.col(text_col).alias("text"), content.alias("content"))).drop("text").checkpoint()
-    good = judge(statistics, fit_rules(statistics)).filter("kept").select("content").distinct()
-    return docs.select(F.struct("*").alias("row"), content.alias("content")).join(good, "content", "left_semi").select("row.*")
+    whole = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
+    # Stored once with its statistics, a row is judged where it lies: nothing is computed twice or joined.
+    statistics = text_statistics(whole).drop("text").checkpoint()
+    return judge(statistics, fit_rules(statistics)).filter("kept").select("row.*")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
