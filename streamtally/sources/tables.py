@@ -1,4 +1,4 @@
-"""Declared schemas and readers for the workload's four tables.
+"""Declared schemas and readers for the workload's tables.
 
 Every reader takes the folder holding the tables as an argument. Reads use a
 declared schema, so nothing is inferred, and ``strict=True`` compares the
@@ -26,6 +26,12 @@ FOLLOW_EDGES = T.StructType([
     T.StructField("followed_at", T.TimestampType()),
 ])
 
+UNFOLLOW_EDGES = T.StructType([
+    T.StructField("follower", T.StringType()),
+    T.StructField("tweeter", T.StringType()),
+    T.StructField("unfollowed_at", T.TimestampType()),
+])
+
 URL_TWEETERS = T.StructType([
     T.StructField("url", T.StringType()),
     T.StructField("tweeters", T.ArrayType(T.StringType())),
@@ -43,6 +49,7 @@ RPC_REQUESTS = T.StructType([
 SCHEMAS = {
     "sentence_feed": SENTENCE_FEED,
     "follow_edges": FOLLOW_EDGES,
+    "unfollow_edges": UNFOLLOW_EDGES,
     "url_tweeters": URL_TWEETERS,
     "rpc_requests": RPC_REQUESTS,
 }

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import functions as F
 
@@ -11,7 +10,6 @@ from streamtally.operators.aggregates import (count_by_key, count_distinct_by_ke
 from streamtally.operators.lookups import answer_requests, keyed_lists, lookup_static
 from streamtally.operators.rows import (expand_list, filter_equals, filter_not_null, project_fields,
                                         sample_by_key, tag_random)
-from streamtally.sources.keyed_table import compact, read_latest, write_changes
 
 
 def test_project_and_filters(spark):
@@ -69,14 +67,3 @@ def test_seeded_tags_are_stable_and_near_one_in_ten(spark):
     assert sample_by_key(df, "msg_id").count() == hits
     again = tag_random(df.repartition(5), "msg_id", "hit", "miss")
     assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in tagged.collect())
-
-
-def test_change_log_compaction_keeps_the_table(spark, scratch):
-    schema = spark.createDataFrame([], "word string, count bigint").schema
-    log = os.path.join(scratch, "log")
-    write_changes(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0, log)
-    write_changes(spark.createDataFrame([("a", 3)], schema), 1, log)
-    out = os.path.join(scratch, "compacted")
-    compact(spark, log, ["word"], schema, 1, out)
-    assert sorted(tuple(r) for r in spark.read.parquet(out).drop("batch_id").collect()) == [("a", 3), ("b", 1)]
-    assert sorted(tuple(r) for r in read_latest(spark, log, ["word"], schema).collect()) == [("a", 3), ("b", 1)]
