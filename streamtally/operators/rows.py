@@ -16,9 +16,8 @@ from streamtally.functions.text import tokens
 
 
 def project_fields(df: DataFrame, keep: Iterable[str], add: dict[str, Column] | None = None) -> DataFrame:
-    """Keep the named fields and append computed ones."""
-    out = df.select(*keep)
-    return out.withColumns(add) if add else out
+    """Keep the named fields and append computed ones, which may use any field of ``df``."""
+    return df.select(*keep, *[column.alias(name) for name, column in (add or {}).items()])
 
 
 def filter_equals(df: DataFrame, column: str, value) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from streamtally.operators.aggregates import count_distinct_by_key, top_n
 from streamtally.operators.graph import (audience_from_lists, distinct_posters, path_counts, poster_occurrences,
                                          reach_from_lists, two_hop)
-from streamtally.operators.lookups import answer_requests, keyed_lists, select_requests
+from streamtally.operators.lookups import answer_requests, keyed_lists, lookup_static, select_requests
 from streamtally.operators.rows import expand_list
 from streamtally.operators.skew import salted_join
 from streamtally.operators.udfs import combine_by_key
@@ -73,8 +73,7 @@ def lookup_request_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reach request with the stored list of its URL, null on a miss."""
     lists, _ = _tables(spark, data_dir)
     requests = select_requests(read_table(spark, data_dir, "rpc_requests"), "reach")
-    joined = requests.join(lists, requests["args"] == lists["url"], "left")
-    return joined.select("request_id", "args", "tweeters")
+    return lookup_static(requests, lists, "args", "url", keep=["request_id", "args", "tweeters"])
 
 
 def reach_paths(spark: SparkSession, data_dir: str) -> DataFrame:

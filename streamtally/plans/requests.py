@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.functions.text import DUCKDB_TOKENS, numbered_line
-from streamtally.operators.lookups import answer_requests, known_method, select_requests
-from streamtally.operators.rows import split_words
+from streamtally.operators.aggregates import sum_per_key
+from streamtally.operators.lookups import answer_requests, known_method, lookup_static, select_requests
+from streamtally.operators.rows import filter_not_null, project_fields, split_words
 from streamtally.plans.reach import reach_of_requests
 from streamtally.plans.words import word_counts
 from streamtally.session import run_folder
@@ -33,10 +34,9 @@ def word_sums(requests: DataFrame, counts: DataFrame, out: str = "sum") -> DataF
     """
     toks = split_words(requests, "args", keep=["request_id"])
     per = toks.groupBy("request_id", "word").agg(F.count(F.lit(1)).alias("_times"))
-    hits = per.join(counts, "word")
-    sums = hits.groupBy("request_id").agg(
-        F.sum(F.col("_times") * F.col("count")).cast("bigint").alias(out))
-    return answer_requests(requests, sums, out)
+    hits = filter_not_null(lookup_static(per, counts, "word"), ["count"])
+    found = project_fields(hits, ["request_id"], {out: F.col("_times") * F.col("count")})
+    return answer_requests(requests, sum_per_key(found, ["request_id"], out, out), out)
 
 
 def word_sum_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -42,7 +42,7 @@ def scratch() -> str:
     return tempfile.mkdtemp(prefix="streamtally-test-")
 
 
-def duck(data_dir: str, tables=("sentence_feed", "follow_edges", "url_tweeters", "rpc_requests")):
+def duck(data_dir: str, tables=("sentence_feed", "follow_edges", "url_tweeters", "rpc_requests", "unfollow_edges")):
     """A DuckDB connection with each table as a view of the same name."""
     con = duckdb.connect()
     for t in tables:

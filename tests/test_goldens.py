@@ -68,17 +68,17 @@ def test_counts_scale_with_cycles(spark):
 
 def test_word_sum_goldens(spark):
     counts = word_counts(_feed(spark, CYCLE))
-    args = ["cat the dog rain", "lit lamp", "the the", "cat dog", "The", "", " ", None]
+    args = ["boats rain keel", "lit lamp", "the the", "keel anchor", "The", "", " ", None]
     requests = spark.createDataFrame(list(enumerate(args)), "request_id long, args string")
     got = {r.request_id: r["sum"] for r in word_sums(requests, counts).collect()}
-    assert got == {0: 9, 1: 4, 2: 12, 3: 0, 4: 0, 5: 0, 6: 0, 7: 0}
+    assert got == {0: 5, 1: 4, 2: 12, 3: 0, 4: 0, 5: 0, 6: 0, 7: 0}
 
 
 def test_word_sum_after_first_batch_and_two_cycles(spark):
-    requests = spark.createDataFrame([(0, "cat the dog rain")], "request_id long, args string")
+    requests = spark.createDataFrame([(0, "boats rain keel")], "request_id long, args string")
     first = word_sums(requests, word_counts(_feed(spark, CYCLE[:3]))).first()["sum"]
     twice = word_sums(requests, word_counts(_feed(spark, CYCLE * 2))).first()["sum"]
-    assert (first, twice) == (6, 18)
+    assert (first, twice) == (4, 10)
 
 
 def test_equal_requests_stay_separate(spark):
