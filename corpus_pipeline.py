@@ -1,15 +1,19 @@
 """Turns the documents table into token ids ready for training.
 
-Each stage gets what the one before it kept, as a table of its own, so a failed
-run can go on from the last table written and no stage is computed twice.
+Each stage gets what the one before it kept, as a table of its own, so no stage
+is computed twice, and a run that is given the folder of a failed one goes on
+from the last table that was finished there.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from streamtally.llm import bpe, decontamination, line_dedup, quality_rules, simhash
 from streamtally.session import run_folder
+from streamtally.sources.storage import write_once
 
 SHINGLE = 3   # words per SimHash shingle
 DISTANCE = 2  # differing fingerprint bits up to which documents are linked
@@ -58,10 +62,9 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents`` and return the last table."""
-    docs, folder = spark.read.parquet(f"{sf_dir}/documents.parquet"), run_folder(spark, "corpus_pipeline")
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents`` and return the last table; tables finished in ``out_dir`` are kept."""
+    docs, folder = spark.read.parquet(f"{sf_dir}/documents.parquet"), out_dir or run_folder(spark, "corpus_pipeline")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        docs = write_once(spark, f"{folder}/{name}", partial(stage, spark, docs, sf_dir))
     return docs
