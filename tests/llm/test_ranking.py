@@ -9,8 +9,8 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from streamtally.llm import search
-from streamtally.llm.search import rank_documents
+from streamtally.llm import ranking
+from streamtally.llm.ranking import rank_documents
 
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -41,8 +41,8 @@ def _run(spark, docs, queries, parts=4):
 
 
 def test_matches_scoring_everything(spark, monkeypatch):
-    monkeypatch.setattr(search, "FIRST_GROUPS", 1)
-    monkeypatch.setattr(search, "QUERY_CHARS", 2500)
+    monkeypatch.setattr(ranking, "FIRST_GROUPS", 1)
+    monkeypatch.setattr(ranking, "QUERY_CHARS", 2500)
     rng = random.Random(9)
     words = [f"w{i}" for i in range(150)] + ["Été", "été", "漢字", "don't", "x-y", "UPPER"]
     text = lambda n: " ".join(rng.choices(words, [1 / (i + 1) for i in range(len(words))], k=n))
