@@ -1,41 +1,76 @@
-"""Suggest new links: who is followed by most of the accounts that one follows."""
+"""Suggestions: the targets that most of one's contacts lead to."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamtally.operators.skew import salted_join
 from streamtally.session import ensure_checkpoint_dir
 
 
-def suggest_follows(links: DataFrame, top: int, follower: str = "follower", followed: str = "tweeter") -> DataFrame:
-    """``(follower, rank, suggested, via)``: the ``top`` accounts that each account does not follow yet.
+def numbered(df: DataFrame, name: str, order: list[Column | str]) -> DataFrame:
+    """``(name, id)``: the distinct rows of ``df`` numbered in ``order``, checkpointed so the ids never change."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.orderBy(*order).select(name, F.monotonically_increasing_id().alias("id")).checkpoint()
 
-    ``links`` holds distinct pairs without self-follows; ``via`` is the number
-    of followed accounts that follow the suggested one, ties by its name.
 
-    Accounts become numbers in the order of their names, so paths are two
-    numbers wide and ties need no names. The paths of an account that many
-    follow are dealt over tasks and counted there before they are shuffled.
-    Existing links take part in the same count, which marks what is followed
-    already, and every task keeps its first ``top`` per account.
+def best_by_contacts(contacts: DataFrame, leads: DataFrame, known: DataFrame, top: int) -> DataFrame:
+    """``(a, rank, c, via)``: for each a the ``top`` new c that most of its contacts lead to, ties by c.
+
+    ``contacts`` holds distinct pairs (a, b), ``leads`` distinct pairs (b, c)
+    and ``known`` the pairs (a, c) that are not to be suggested, all of them
+    numbers. The paths over a contact that many share are dealt over tasks and
+    counted there before they are shuffled. Known pairs take part in the same
+    count, which marks them, and every task keeps its first ``top`` per a.
     """
-    ensure_checkpoint_dir(links.sparkSession)
-    ends = links.select(F.col(follower).alias("a"), F.col(followed).alias("b"))
-    names = (ends.select(F.col("a").alias("name")).union(ends.select("b")).distinct().orderBy("name")
-             .withColumn("id", F.monotonically_increasing_id()).checkpoint())
-    number = lambda side: names.select(F.col("name").alias(side), F.col("id").alias(f"{side}_id"))
-    numbered = (ends.join(number("a"), "a").join(number("b"), "b")
-                .select(F.col("a_id").alias("a"), F.col("b_id").alias("b")).checkpoint())
-    paths = salted_join(numbered, numbered.select(F.col("a").alias("b"), F.col("b").alias("c")), "b",
-                        left_spread="a", right_spread="c", rows_per_task=5_000_000)
-    counted = (paths.filter("a <> c").select("a", "c", F.lit(1).alias("step"))
-               .union(numbered.select("a", "b", F.lit(None).cast("int")))
+    paths = salted_join(contacts, leads, "b", left_spread="a", right_spread="c", rows_per_task=5_000_000)
+    counted = (paths.select("a", "c", F.lit(1).alias("step")).union(known.select("a", "c", F.lit(None).cast("int")))
                .groupBy("a", "c").agg(F.count("step").alias("via"), F.count(F.lit(1)).alias("rows"))
                .filter("via = rows"))
     best = Window.partitionBy("a").orderBy(F.desc("via"), "c")
-    ranked = counted.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= top)
-    return (ranked.join(names.select(F.col("id").alias("a"), F.col("name").alias(follower)), "a")
-            .join(names.select(F.col("id").alias("c"), F.col("name").alias("suggested")), "c")
-            .select(follower, F.col("rank").cast("int"), "suggested", "via"))
+    return (counted.withColumn("rank", F.row_number().over(best).cast("int")).filter(F.col("rank") <= top)
+            .select("a", "rank", "c", "via"))
+
+
+def _ids(names: DataFrame, name: str, number: str) -> DataFrame:
+    return names.select(F.col(names.columns[0]).alias(name), F.col("id").alias(number))
+
+
+def _accounts(links: DataFrame) -> DataFrame:
+    return numbered(links.select(F.col("follower").alias("name")).union(links.select("tweeter")).distinct(), "name", ["name"])
+
+
+def suggest_follows(links: DataFrame, top: int) -> DataFrame:
+    """``(follower, rank, suggested, via)``: accounts that most of one's followed accounts follow.
+
+    ``links`` holds distinct (follower, tweeter) pairs without self-follows.
+    Accounts become numbers in the order of their names, so paths are two
+    numbers wide and ties need no names.
+    """
+    names = _accounts(links)
+    pairs = (links.join(_ids(names, "follower", "a"), "follower").join(_ids(names, "tweeter", "b"), "tweeter")
+             .select("a", "b").checkpoint())
+    known = pairs.select("a", F.col("b").alias("c")).union(names.select("id", "id"))
+    best = best_by_contacts(pairs, pairs.select(F.col("a").alias("b"), F.col("b").alias("c")), known, top)
+    return (best.join(_ids(names, "follower", "a"), "a").join(_ids(names, "suggested", "c"), "c")
+            .select("follower", "rank", "suggested", "via"))
+
+
+def suggest_urls(links: DataFrame, posts: DataFrame, urls: DataFrame, top: int) -> DataFrame:
+    """``(follower, rank, url, via)``: URLs posted by most of one's followed accounts, the newest first among equals.
+
+    ``links`` holds distinct (follower, tweeter) pairs, ``posts`` distinct
+    (url, tweeter) pairs and ``urls`` each ``url`` with its ``updated_at``.
+    What an account posted itself is not suggested to it.
+    """
+    names = _accounts(links.union(posts.select(F.col("tweeter").alias("follower"), "tweeter")))
+    order = numbered(urls, "url", [F.desc("updated_at"), "url"])
+    pairs = (links.join(_ids(names, "follower", "a"), "follower").join(_ids(names, "tweeter", "b"), "tweeter")
+             .select("a", "b").checkpoint())
+    posted = posts.join(_ids(names, "tweeter", "b"), "tweeter").join(_ids(order, "url", "c"), "url").select("b", "c").checkpoint()
+    # Own posts only matter to accounts that follow anyone.
+    known = posted.select(F.col("b").alias("a"), "c")
+    best = best_by_contacts(pairs, posted, known, top)
+    return (best.join(_ids(names, "follower", "a"), "a").join(_ids(order, "url", "c"), "c")
+            .select("follower", "rank", "url", "via"))

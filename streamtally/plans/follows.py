@@ -5,14 +5,15 @@ Handles are exact strings: case and spaces matter.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamtally.operators.cover import greedy_cover
+from streamtally.operators.graph import distinct_posters
 from streamtally.operators.influence import influence
 from streamtally.operators.intervals import follow_intervals, reach_at
 from streamtally.operators.lookups import answer_requests, select_requests
-from streamtally.operators.suggest import suggest_follows
+from streamtally.operators.suggest import suggest_follows, suggest_urls
 from streamtally.session import ensure_checkpoint_dir, run_folder
 from streamtally.sources.sinks import child, save_and_reload
 from streamtally.sources.tables import read_table
@@ -60,6 +61,35 @@ def reach_as_of_request(spark: SparkSession, data_dir: str, out_dir: str | None
     return save_and_reload(spark, replies, child(out_dir, "replies"), sort_by=["request_id"])
 
 
+def url_digest(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+    """Up to ``top`` URLs for each account to read: those posted by most of the accounts it follows."""
+    urls = read_table(spark, data_dir, "url_tweeters")
+    return suggest_urls(follow_pairs(spark, data_dir), distinct_posters(urls), urls.select("url", "updated_at"), top)
+
+
+def daily_followers(intervals: DataFrame) -> DataFrame:
+    """``(tweeter, day, gained, lost, followers)`` for the UTC days on which an account's audience changed.
+
+    Takes the spans of ``follow_intervals``. A pair that leaves and returns
+    within a day has not changed by its end.
+    """
+    day = lambda c: F.floor(F.unix_micros(c) / 86_400_000_000)
+    turns = (intervals.select("follower", "tweeter", day("since").alias("day"), F.lit(1).alias("turn"))
+             .union(intervals.filter("until is not null").select("follower", "tweeter", day("until"), F.lit(-1)))
+             .groupBy("follower", "tweeter", "day").agg(F.sum("turn").alias("turn")))
+    days = turns.filter("turn <> 0").groupBy("tweeter", "day").agg(
+        F.count_if(F.col("turn") > 0).alias("gained"), F.count_if(F.col("turn") < 0).alias("lost"))
+    so_far = Window.partitionBy("tweeter").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return days.select("tweeter", F.date_from_unix_date(F.col("day").cast("int")).alias("day"), "gained", "lost",
+                       F.sum(F.col("gained") - F.col("lost")).over(so_far).alias("followers"))
+
+
+def follower_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each account's audience developed, day by day, honouring unfollows."""
+    return daily_followers(follow_intervals(read_table(spark, data_dir, "follow_edges"),
+                                            read_table(spark, data_dir, "unfollow_edges")))
+
+
 REACH_AS_OF_REQUEST_SQL = """
 WITH req AS (SELECT DISTINCT request_id, args, requested_at AS t FROM rpc_requests WHERE method = 'reach'),
 posted AS (SELECT DISTINCT request_id, t, tweeter
@@ -83,3 +113,25 @@ FROM (SELECT f.*, row_number() OVER (PARTITION BY f.follower ORDER BY via DESC,
       FROM found f ANTI JOIN link l ON l.follower = f.follower AND l.tweeter = f.suggested)
 WHERE rank <= 10
 """
+
+URL_DIGEST_SQL = """
+WITH link AS (SELECT DISTINCT follower, tweeter FROM follow_edges),
+post AS (SELECT DISTINCT url, updated_at, tweeter FROM (SELECT url, updated_at, unnest(tweeters) AS tweeter FROM url_tweeters)
+         WHERE tweeter IS NOT NULL),
+found AS (SELECT l.follower, p.url, p.updated_at, count(*) AS via FROM link l JOIN post p ON p.tweeter = l.tweeter GROUP BY ALL)
+SELECT follower, rank::INT AS rank, url, via::BIGINT AS via
+FROM (SELECT f.*, row_number() OVER (PARTITION BY f.follower ORDER BY via DESC, f.updated_at DESC, f.url) AS rank
+      FROM found f ANTI JOIN post p ON p.tweeter = f.follower AND p.url = f.url)
+WHERE rank <= 10
+"""
+
+FOLLOWER_HISTORY_SQL = """
+WITH event AS (SELECT follower, tweeter, epoch_us(followed_at) AS t, 0 AS off FROM follow_edges
+               UNION SELECT follower, tweeter, epoch_us(unfollowed_at), 1 FROM unfollow_edges),
+ends AS (SELECT follower, tweeter, t // 86400000000 AS day, arg_max(1 - off, t * 2 + off) AS follows FROM event GROUP BY ALL),
+turn AS (SELECT *, follows - lag(follows, 1, 0) OVER (PARTITION BY follower, tweeter ORDER BY day) AS turn FROM ends),
+days AS (SELECT tweeter, day, count_if(turn = 1) AS gained, count_if(turn = -1) AS lost FROM turn WHERE turn <> 0 GROUP BY ALL)
+SELECT tweeter, DATE '1970-01-01' + day::INT AS day, gained::BIGINT AS gained, lost::BIGINT AS lost,
+       sum(gained - lost) OVER (PARTITION BY tweeter ORDER BY day)::BIGINT AS followers
+FROM days
+"""

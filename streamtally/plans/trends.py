@@ -1,4 +1,4 @@
-"""Words on the rise, hour by hour."""
+"""The feed hour by hour: words on the rise, and how well each source delivers."""
 
 from __future__ import annotations
 
@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamtally.functions.text import DUCKDB_TOKENS
+from streamtally.operators.quantiles import exact_quantiles
 from streamtally.operators.rows import split_words
+from streamtally.plans.asof import ARRIVAL_EPOCH_MICROS, arrival_ms
 from streamtally.sources.tables import read_table
 
 HOUR_MICROS = 3_600_000_000
@@ -42,6 +44,36 @@ def trending_words(spark: SparkSession, data_dir: str, top: int = 20) -> DataFra
     return rising_words(read_table(spark, data_dir, "sentence_feed"), top)
 
 
+def delivery_by_hour(feed: DataFrame) -> DataFrame:
+    """``(source, hour, messages, copies, lag_median, lag_p99)`` per source and hour of arrival.
+
+    A lag is the time from a message's emission to its arrival in microseconds.
+    """
+    arrived = arrival_ms() * 1000 + ARRIVAL_EPOCH_MICROS
+    messages = (feed.groupBy("msg_id", "source", "emitted_at").agg((F.count(F.lit(1)) - 1).alias("copies"))
+                .select("source", F.floor(arrived / HOUR_MICROS).alias("hour"), "copies",
+                        (arrived - F.unix_micros("emitted_at")).alias("lag")))
+    keys = ["source", "hour"]
+    totals = messages.groupBy(*keys).agg(F.count(F.lit(1)).alias("messages"), F.sum("copies").alias("copies"))
+    lags = exact_quantiles(messages, keys, "lag", {"lag_median": 0.5, "lag_p99": 0.99}, width=1_000_000)
+    return totals.join(lags, keys, "left").select("source", F.timestamp_micros(F.col("hour") * HOUR_MICROS).alias("hour"),
+                                                  "messages", "copies", "lag_median", "lag_p99")
+
+
+def feed_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages, repeated deliveries and lags of every source and hour, to find failing sources."""
+    return delivery_by_hour(read_table(spark, data_dir, "sentence_feed"))
+
+
+FEED_DELIVERY_SQL = f"""
+SELECT source, make_timestamp((hour * {HOUR_MICROS})::BIGINT) AS hour, count(*)::BIGINT AS messages, sum(n - 1)::BIGINT AS copies,
+       quantile_disc(lag, 0.5)::BIGINT AS lag_median, quantile_disc(lag, 0.99)::BIGINT AS lag_p99
+FROM (SELECT source, arrived // {HOUR_MICROS} AS hour, arrived - epoch_us(emitted_at) AS lag, n
+      FROM (SELECT source, emitted_at, (msg_id >> 22) * 1000 + {ARRIVAL_EPOCH_MICROS} AS arrived, count(*) AS n
+            FROM sentence_feed GROUP BY msg_id, source, emitted_at))
+GROUP BY source, hour
+"""
+
 TRENDING_WORDS_SQL = f"""
 WITH n AS (SELECT hour, word, count(*) AS n
            FROM (SELECT epoch_us(emitted_at) // {HOUR_MICROS} AS hour, unnest({DUCKDB_TOKENS.format(s='sentence')}) AS word
