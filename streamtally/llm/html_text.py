@@ -23,7 +23,8 @@ from html.parser import HTMLParser
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from streamtally.session import ship_package
+from streamtally.session import run_folder, ship_package
+from streamtally.sources.sinks import child, save_and_reload
 
 #: Elements that structure a page; all others only format text or end a block.
 REGIONS = {"html", "head", "body", "main", "article", "section", "div", "nav", "aside", "header", "footer", "form",
@@ -282,9 +283,12 @@ def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html")
     blocks follow in page order. Null and empty pages give an empty text, repeated
     rows stay repeated, and pages without a url form one host of their own.
     """
-    ship_package(pages.sparkSession)
+    spark = pages.sparkSession
+    ship_package(spark)
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url_col), r"^(?:[A-Za-z][\w+.-]*:)?//([^/?#]*)", 1)), F.lit(""))
     known = pages.select(host.alias("host"), F.coalesce(F.col(html_col), F.lit("")).alias("html"))
+    # As a stored table it has a size that Spark knows: below its threshold the pages stay where they are.
+    regions = save_and_reload(spark, infer_regions(known), child(run_folder(spark, "page_regions"), "regions"))
     columns = [c for c in pages.columns if c != "text"]
 
     @F.pandas_udf("string")
@@ -292,7 +296,7 @@ def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html")
         return pd.Series([article(PageReader(h), r, t, o) if h else "" for h, r, t, o in zip(html, region, template, left_out)],
                          dtype=object)
 
-    return (pages.select(F.struct(*columns).alias("page"), host.alias("host")).join(infer_regions(known), "host", "left")
+    return (pages.select(F.struct(*columns).alias("page"), host.alias("host")).join(regions, "host", "left")
             .select("page.*", text(f"page.{html_col}", "region", "template", "left_out").alias("text")))
 
 
