@@ -10,6 +10,7 @@ log-odds are added up to score the whole corpus.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterable
 
 import numpy as np
 import pandas as pd
@@ -18,8 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from streamtally.session import ship_package
 
 LABELLED = 4_000     # labelled documents used for training and calibration, at most
-UNLABELLED = 4_000   # documents the classifiers may label for each other, at most
-ROUNDS = 5
+TAUGHT = 4_000       # documents, drawn from all, that the classifiers label for each other in a round
+ROUNDS = 3
 SURE = 0.97
 BYTE_PAIRS = 512     # hashed two-byte frequencies in the text view
 CHUNK = 1 << 20      # bytes counted at a time
@@ -76,56 +77,65 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float) -> np.ndarray:
     return w
 
 
-def co_train(views: list[np.ndarray], labels: np.ndarray) -> tuple[list[Classifier], float]:
-    """Fit one classifier per view; ``labels`` is 1, 0, or -1 where unknown.
+def _stacked(views: Iterable[bytes]) -> np.ndarray:
+    return np.stack([np.frombuffer(v, "<f4") for v in views]).astype(np.float64)
 
-    Returns the classifiers and the log-odds of a good document. A third of
-    the labelled rows is held out for calibration.
-    """
-    labelled, unknown = np.flatnonzero(labels >= 0), np.flatnonzero(labels < 0)
-    held, own = labelled[::3], np.setdiff1d(labelled, labelled[::3])
-    known = [labels.copy(), labels.copy()]
-    for k in known:
-        k[held] = -1
-    for _ in range(ROUNDS):
-        models = [Classifier().fit(v[k >= 0], k[k >= 0]) for v, k in zip(views, known)]
-        for a, b in ((0, 1), (1, 0)):
-            odds = models[a].log_odds(views[a][unknown])
-            sure = np.abs(odds) > np.log(SURE / (1 - SURE))
-            known[b][unknown[sure]] = odds[sure] > 0
-    for model, view in zip(models, views):
-        model.calibrate(view[held], labels[held])
-    good = labels[np.concatenate([own, held])].sum()
-    return models, float(np.log((good + 1) / (len(labelled) - good + 1)))
 
-
-def _views(text: str, source: str, lang: str, size: str) -> Column:
-    @F.pandas_udf("struct<text: binary, metadata: binary>")
+def _views(models: list[Classifier] | None = None) -> Column:
+    """Both views of each document and, given the classifiers, the log-odds that each finds in its own."""
+    @F.pandas_udf("struct<text: binary, metadata: binary, by_text: double, by_metadata: double>")
     def views(texts: pd.Series, sources: pd.Series, langs: pd.Series, sizes: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame({"text": [text_view(t).tobytes() for t in texts], "metadata": [
-            metadata_view(s, g, None if pd.isna(n) else n).tobytes() for s, g, n in zip(sources, langs, sizes)]})
+        out = pd.DataFrame({"text": [text_view(t).tobytes() for t in texts], "metadata": [
+            metadata_view(s, g, None if pd.isna(n) else n).tobytes() for s, g, n in zip(sources, langs, sizes)]}, dtype=object)
+        for name, i in (("by_text", 0), ("by_metadata", 1)):
+            known = models is not None and len(out)
+            out[name] = models[i].log_odds(_stacked(out.iloc[:, i])) if known else np.zeros(len(out))
+        return out
+
+    return views(F.col("text").cast("binary"), "source", "lang", F.col("n_chars").cast("long"))
 
-    return views(F.col(text).cast("binary"), source, lang, F.col(size).cast("long"))
+
+def _taught(docs: DataFrame, models: list[Classifier], turn: int) -> list:
+    """Score all documents and draw a bounded sample of those that either classifier is sure of."""
+    sure = float(np.log(SURE / (1 - SURE)))
+    scored = docs.filter("doc_id is not null").select("doc_id", _views(models).alias("v")).select("doc_id", "v.*")
+    return (scored.filter((F.abs("by_text") > sure) | (F.abs("by_metadata") > sure))
+            .orderBy(F.xxhash64("doc_id", F.lit(turn)), "doc_id").limit(TAUGHT).collect())
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame) -> tuple[list[Classifier], float] | float:
-    """Train on a bounded sample; the log-odds of a good document alone if the labels have one class or none."""
-    by_hash = F.xxhash64("doc_id")
+    """One classifier per view and the log-odds of a good document; the latter alone without labels of both kinds.
+
+    At most ``LABELLED`` labelled rows are used, a third of them for
+    calibration only. In each round both classifiers score all documents, and
+    what one is sure of teaches the other.
+    """
     marked = (labels.select("doc_id", F.col("quality").cast("int").alias("label")).dropna()
-              .groupBy("doc_id").agg(F.min("label").alias("label")))
-    chosen = marked.orderBy(by_hash, "doc_id").limit(LABELLED).union(
-        docs.select("doc_id").dropna().distinct().join(marked, "doc_id", "left_anti")
-        .orderBy(by_hash, "doc_id").limit(UNLABELLED).select("doc_id", F.lit(-1)))
-    rows = (docs.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
-            .select("doc_id", "label", _views("text", "source", "lang", "n_chars").alias("v"))
-            .select("doc_id", "label", "v.*").orderBy("doc_id").collect())
+              .groupBy("doc_id").agg(F.min("label").alias("label"))
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED))
+    rows = (docs.join(F.broadcast(marked), "doc_id").dropDuplicates(["doc_id"])
+            .select("doc_id", "label", _views().alias("v")).select("doc_id", "label", "v.*").collect())
+    rows.sort(key=lambda r: (zlib.crc32(str(r.doc_id).encode()), str(r.doc_id)))
     y = np.array([r.label for r in rows], dtype=np.int64)
     good, bad = int((y == 1).sum()), int((y == 0).sum())
     if min(good, bad) < 6:
         return float(np.log((good + 1) / (bad + 1)))
-    order = np.argsort([zlib.crc32(str(r.doc_id).encode()) for r in rows], kind="stable")
-    views = [np.stack([np.frombuffer(r[c], "<f4") for r in rows]).astype(np.float64)[order] for c in ("text", "metadata")]
-    return co_train(views, y[order])
+    views = [_stacked([r[name] for r in rows]) for name in ("text", "metadata")]
+    held = np.arange(len(y)) % 3 == 0
+    labelled = {r.doc_id for r in rows}
+    known = own = [(v[~held], y[~held]) for v in views]
+    for turn in range(ROUNDS):
+        taught = [r for r in _taught(docs, [Classifier().fit(*k) for k in known], turn) if r.doc_id not in labelled]
+        known = list(own)
+        for pupil, view, teacher in ((0, "text", "by_metadata"), (1, "metadata", "by_text")):
+            lesson = [r for r in taught if abs(r[teacher]) > np.log(SURE / (1 - SURE))]
+            if lesson:
+                known[pupil] = (np.concatenate([own[pupil][0], _stacked([r[view] for r in lesson])]),
+                                np.concatenate([own[pupil][1], [int(r[teacher] > 0) for r in lesson]]))
+    models = [Classifier().fit(*k) for k in known]
+    for model, view in zip(models, views):
+        model.calibrate(view[held], y[held])
+    return models, float(np.log((good + 1) / (bad + 1)))
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -146,10 +156,11 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) ->
 
         @F.pandas_udf("double")
         def probability(texts: pd.Series, sources: pd.Series, langs: pd.Series, sizes: pd.Series) -> pd.Series:
-            odds = [-prior + float(models[0].log_odds(text_view(t)[None])[0] + models[1].log_odds(
-                metadata_view(s, g, None if pd.isna(n) else n)[None])[0])
-                for t, s, g, n in zip(texts, sources, langs, sizes)]
-            return pd.Series(1 / (1 + np.exp(-np.array(odds, dtype=float))))
+            if not len(texts):
+                return pd.Series([], dtype=float)
+            metadata = [metadata_view(s, g, None if pd.isna(n) else n) for s, g, n in zip(sources, langs, sizes)]
+            odds = models[0].log_odds(np.stack([text_view(t) for t in texts])) + models[1].log_odds(np.stack(metadata)) - prior
+            return pd.Series(1 / (1 + np.exp(-odds)))
 
         score = probability(F.col("text").cast("binary"), "source", "lang", F.col("n_chars").cast("long"))
     return docs.select("doc_id", score.alias("score")).withColumn("kept", F.col("score") >= threshold)
