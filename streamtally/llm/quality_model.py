@@ -95,20 +95,26 @@ def _views(models: list[Classifier] | None = None) -> Column:
     return views(F.col("text").cast("binary"), "source", "lang", F.col("n_chars").cast("long"))
 
 
-def _taught(docs: DataFrame, models: list[Classifier], turn: int) -> list:
-    """Score all documents and draw a bounded sample of those that either classifier is sure of."""
+def _taught(docs: DataFrame, size: int, models: list[Classifier], turn: int) -> list:
+    """Documents that either classifier is sure of, drawn evenly from all ``size`` of them, others in each turn.
+
+    The draw depends on the id alone, so Spark makes it before it scores, and
+    what reaches the driver does not grow with the corpus.
+    """
+    place = F.xxhash64("doc_id", F.lit(turn))
+    drawn = F.pmod(place, F.lit(1 << 40)) < int((1 << 40) * min(1.0, 2 * TAUGHT / max(1, size)))
     sure = float(np.log(SURE / (1 - SURE)))
-    scored = docs.filter("doc_id is not null").select("doc_id", _views(models).alias("v")).select("doc_id", "v.*")
+    scored = docs.filter(F.col("doc_id").isNotNull() & drawn).select("doc_id", _views(models).alias("v")).select("doc_id", "v.*")
     return (scored.filter((F.abs("by_text") > sure) | (F.abs("by_metadata") > sure))
-            .orderBy(F.xxhash64("doc_id", F.lit(turn)), "doc_id").limit(TAUGHT).collect())
+            .orderBy(place, "doc_id").limit(TAUGHT).collect())
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame) -> tuple[list[Classifier], float] | float:
     """One classifier per view and the log-odds of a good document; the latter alone without labels of both kinds.
 
     At most ``LABELLED`` labelled rows are used, a third of them for
-    calibration only. In each round both classifiers score all documents, and
-    what one is sure of teaches the other.
+    calibration only. In each round both classifiers score documents drawn from
+    the whole corpus, and what one is sure of teaches the other.
     """
     marked = (labels.select("doc_id", F.col("quality").cast("int").alias("label")).dropna()
               .groupBy("doc_id").agg(F.min("label").alias("label"))
@@ -123,9 +129,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> tuple[list[Classifier], f
     views = [_stacked([r[name] for r in rows]) for name in ("text", "metadata")]
     held = np.arange(len(y)) % 3 == 0
     labelled = {r.doc_id for r in rows}
+    size = docs.count()
     known = own = [(v[~held], y[~held]) for v in views]
     for turn in range(ROUNDS):
-        taught = [r for r in _taught(docs, [Classifier().fit(*k) for k in known], turn) if r.doc_id not in labelled]
+        taught = [r for r in _taught(docs, size, [Classifier().fit(*k) for k in known], turn) if r.doc_id not in labelled]
         known = list(own)
         for pupil, view, teacher in ((0, "text", "by_metadata"), (1, "metadata", "by_text")):
             lesson = [r for r in taught if abs(r[teacher]) > np.log(SURE / (1 - SURE))]
