@@ -23,6 +23,10 @@ from streamtally.operators.partitioning import spread_for_python
 from streamtally.session import ship_package
 
 
+#: Keys whose values a task folds at a time.
+KEYS_HELD = 200_000
+
+
 def apply_table_function(df: DataFrame, fn, args: Iterable[str], keep: Iterable[str] = ()) -> DataFrame:
     """Run the user table function ``fn`` on each row and keep ``keep`` columns.
 
@@ -49,11 +53,10 @@ def combine_by_key(df: DataFrame, keys: list[str], value: str | None,
                    result_type: str, out: str) -> DataFrame:
     """Fold each key's rows with a user combiner, partial then final.
 
-    Each input partition is folded in Python to one partial per key
-    (``mapInArrow``); the partials are hash-partitioned by key and each
-    partition folds its partials with ``combine``. A key has at most one
-    partial per input partition, so even the hottest key sends few rows
-    through the shuffle. ``combine`` must be associative and commutative.
+    Each input partition is folded in Python to partials per key
+    (``mapInArrow``), which are passed on whenever ``KEYS_HELD`` keys are held;
+    the partials are then dealt and sorted by key and folded with ``combine``.
+    Even the hottest key sends few rows through the shuffle. ``combine`` must be associative and commutative.
     ``zero`` starts each partial; a key with no rows gets no row.
     """
     cols = keys + ([value] if value else [])
@@ -63,26 +66,42 @@ def combine_by_key(df: DataFrame, keys: list[str], value: str | None,
     arrow_schema = to_arrow_schema(StructType.fromDDL(partial_schema))
 
     # Arrow keeps null keys and large integers as they are, where pandas would turn them into floats.
-    def fold(batches: Iterator[pa.RecordBatch], lift: Callable, start: Callable,
-             values: int | None) -> Iterator[pa.RecordBatch]:
-        acc: dict = {}
+    def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
-            for row in zip(*[column.to_pylist() for column in batch.columns]):
-                k = row[:len(keys)]
-                v = lift(row[values] if values is not None else None)
-                acc[k] = combine(acc[k], v) if k in acc else start(v)
-        if acc:
-            columns = [*zip(*acc), list(acc.values())]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, field.type) for c, field in zip(columns, arrow_schema)], schema=arrow_schema)
+            yield from zip(*[column.to_pylist() for column in batch.columns])
+
+    def folded(groups: list[tuple]) -> pa.RecordBatch:
+        columns = zip(*[(*key, total) for key, total in groups])
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c, field.type) for c, field in zip(columns, arrow_schema)], schema=arrow_schema)
 
     def fold_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return fold(batches, init, lambda v: combine(zero(), v), len(keys) if value else None)
+        totals: dict = {}
+        for row in rows_of(batches):
+            key, item = row[:len(keys)], init(row[len(keys)] if value else None)
+            totals[key] = combine(totals[key] if key in totals else zero(), item)
+            if len(totals) >= KEYS_HELD:
+                yield folded(list(totals.items()))
+                totals = {}
+        if totals:
+            yield folded(list(totals.items()))
 
     def fold_partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return fold(batches, lambda v: v, lambda v: v, len(keys))
+        done: list[tuple] = []
+        for *key, total in rows_of(batches):
+            key = tuple(key)
+            if done and done[-1][0] == key:
+                done[-1] = (key, combine(done[-1][1], total))
+                continue
+            if len(done) >= KEYS_HELD:
+                yield folded(done)
+                done = []
+            done.append((key, total))
+        if done:
+            yield folded(done)
 
     ship_package(df.sparkSession)
     partials = spread_for_python(df.select(*cols)).mapInArrow(fold_rows, partial_schema)
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return partials.repartition(n, *keys).mapInArrow(fold_partials, partial_schema)
+    # Sorted, the partials of a key stand together, so only the last key is ever open.
+    return partials.repartition(n, *keys).sortWithinPartitions(*keys).mapInArrow(fold_partials, partial_schema)
