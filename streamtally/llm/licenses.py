@@ -4,12 +4,12 @@ Every pair of neighbouring words that a template also has votes for the offset
 ("diagonal") at which the template would have to start. A phrase stands where
 all its pairs vote for one diagonal. Longer notices may have words added or
 left out, which shifts the rest to a neighbouring diagonal, so those are merged
-before the share of the template that was found is verified.
+before the place is verified: the pairs count that stand in the template's order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from streamtally.session import ensure_checkpoint_dir
 
@@ -54,6 +54,30 @@ def template_pairs(spark: SparkSession, phrases: dict[str, str], notices: dict[s
                 F.slice("words", 1, F.col("pairs")), lambda w, i: F.concat_ws(" ", w, F.get("words", i + 1)))).alias("at", "pair")))
 
 
+def in_order(hits: Column, pairs: Column) -> Column:
+    """The most pairs of a template that stand one after another in its order.
+
+    ``hits`` are structs of the place ``pos`` in the text and ``back``, the
+    place in the template times -1, sorted. From one pair to the next the text
+    may have or lack as many words as pairs may be missing, so short notices
+    must stand unbroken. Each pair goes on from the latest places of those before it.
+    """
+    none = F.struct(F.lit(None).cast("int").alias("pos"), F.lit(0).alias("n"))
+    slack = F.least(F.lit(NEAR), pairs - F.ceil(pairs * FOUND_SHARE))
+
+    def step(state: Column, hit: Column) -> Column:
+        at = -hit["back"]
+        before = F.transform(F.slice(state["last"], 1, at), lambda last, i: F.when(
+            F.abs(hit["pos"] - last["pos"] - at + i) <= slack, last["n"]).otherwise(0))
+        n = F.coalesce(F.array_max(before), F.lit(0)) + 1
+        here = F.struct(hit["pos"].alias("pos"), n.alias("n"))
+        return F.struct(F.transform(state["last"], lambda last, i: F.when(i == at, here).otherwise(last)).alias("last"),
+                        F.greatest(state["best"], n).alias("best"))
+
+    start = F.struct(F.array_repeat(none, pairs).alias("last"), F.lit(0).alias("best"))
+    return F.aggregate(hits, start, step, lambda state: state["best"])
+
+
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES) -> DataFrame:
     """Return per row the word count, the places of the phrases and all labels.
@@ -90,7 +114,10 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
               .withColumn("new", (F.col("start") - F.lag("start", 1, -1000).over(order) > NEAR).cast("int"))
               .withColumn("span", F.sum("new").over(order))
               .groupBy("row", "template", "label", "pairs", "span")
-              .agg((F.size(F.array_distinct(F.flatten(F.collect_list("found")))) / F.first("pairs")).alias("share"))
+              .agg(F.sort_array(F.flatten(F.collect_list(F.transform("found", lambda at: F.struct(
+                  (F.col("start") + at).alias("pos"), (-at).alias("back")))))).alias("hits"))
+              .filter(F.size("hits") >= F.col("pairs") * FOUND_SHARE)
+              .withColumn("share", in_order(F.col("hits"), F.col("pairs")) / F.col("pairs"))
               .filter(F.col("share") >= FOUND_SHARE)
               .groupBy("row").agg(F.max("share").alias("share"), F.collect_set("label").alias("more")))
     none = F.array().cast("array<string>")
