@@ -55,3 +55,4 @@ def test_table_with_odd_rows(spark):
     assert sorted((r.doc_id or 0, hashlib.sha256(r.ids).hexdigest(), bytes(r.decoded)) for r in got) == sorted(
         (i or 0, hashlib.sha256(struct.pack(f"<{len(e)}I", *e)).hexdigest(), (t or "").encode())
         for i, t, _ in rows for e in [EXPECTED.encode_ordinary(t or "")])
+    assert tokenize(spark.createDataFrame([], "doc_id long, text string")).count() == 0
