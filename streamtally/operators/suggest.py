@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamtally.operators.skew import salted_join
+from streamtally.operators.graph import hub_bits
+from streamtally.operators.skew import rows_per_key, salted_join
 from streamtally.session import ensure_checkpoint_dir
 
 
@@ -15,19 +16,51 @@ def numbered(df: DataFrame, name: str, order: list[Column | str]) -> DataFrame:
     return df.orderBy(*order).select(name, F.monotonically_increasing_id().alias("id")).checkpoint()
 
 
+def hub_suggestions(follows: DataFrame, led: DataFrame, known: DataFrame, top: int) -> DataFrame:
+    """``(a, c, hubs)``: for each a the first c that its hubs lead to, enough for ``top`` of them to be new.
+
+    ``follows`` has the set of hubs of each a and ``led`` the set of hubs that
+    lead to each c, as bits. Accounts with the same hubs share one list. An
+    account takes ``top`` places of it and one more for each c it knows, so
+    all accounts together take no more than there are accounts and known pairs.
+    """
+    depths = (follows.filter("follows > 0").join(known.groupBy("a").agg(F.count(F.lit(1)).alias("n")), "a", "left")
+              .select("a", "follows", (F.coalesce("n", F.lit(0)) + top).cast("int").alias("depth")))
+    nth = F.row_number().over(Window.partitionBy("led").orderBy("c"))
+    shared = F.col("follows").bitwiseAND(F.col("led"))
+    deepest = depths.groupBy("follows").agg(F.max("depth").alias("deepest"))
+    place = F.row_number().over(Window.partitionBy("follows").orderBy(F.desc("hubs"), "c"))
+    lists = (led.filter("led > 0").withColumn("nth", nth).join(F.broadcast(deepest), (shared != 0) & (F.col("nth") <= F.col("deepest")))
+             .select("follows", "c", F.bit_count(shared).alias("hubs")).withColumn("place", place))
+    return (depths.select("a", "follows", F.explode(F.sequence(F.lit(1), "depth")).alias("place"))
+            .join(lists, ["follows", "place"]).select("a", "c", "hubs"))
+
+
 def best_by_contacts(contacts: DataFrame, leads: DataFrame, known: DataFrame, top: int) -> DataFrame:
     """``(a, rank, c, via)``: for each a the ``top`` new c that most of its contacts lead to, ties by c.
 
     ``contacts`` holds distinct pairs (a, b), ``leads`` distinct pairs (b, c)
     and ``known`` the pairs (a, c) that are not to be suggested, all of them
-    numbers. The paths over a contact that many share are dealt over tasks and
+    numbers. Paths over hubs, which many share and which lead to many, are not
+    listed: the sets of hubs of a and c tell their number. A c that only hubs
+    lead to can only be among the best if it is among the first of all c by
+    hubs alone (``hub_suggestions``). All other paths are dealt over tasks and
     counted there before they are shuffled. Known pairs take part in the same
     count, which marks them, and every task keeps its first ``top`` per a.
     """
-    paths = salted_join(contacts, leads, "b", left_spread="a", right_spread="c", rows_per_task=5_000_000)
-    counted = (paths.select("a", "c", F.lit(1).alias("step")).union(known.select("a", "c", F.lit(None).cast("int")))
-               .groupBy("a", "c").agg(F.count("step").alias("via"), F.count(F.lit(1)).alias("rows"))
-               .filter("via = rows"))
+    hub = hub_bits(contacts, leads, "b")
+    follows = contacts.groupBy("a").agg(F.bit_or(hub).alias("follows"))
+    led = leads.groupBy("c").agg(F.bit_or(hub).alias("led"))
+    near, far = contacts.filter(hub == 0), leads.filter(hub == 0)
+    paths = salted_join(near.join(follows, "a"), far.join(led, "c"), "b", left_spread="a", right_spread="c",
+                        rows_per_task=5_000_000, left_rows=rows_per_key(near, "b"), right_rows=rows_per_key(far, "b"))
+    hubs = F.bit_count(F.col("follows").bitwiseAND(F.col("led")))
+    counted = (paths.select("a", "c", F.lit(1).alias("step"), hubs.alias("hubs"))
+               .union(hub_suggestions(follows, led, known, top).select("a", "c", F.lit(0), "hubs"))
+               .union(known.select("a", "c", F.lit(None).cast("int"), F.lit(0)))
+               .groupBy("a", "c").agg((F.sum("step") + F.max("hubs")).alias("via"),
+                                      F.count("step").alias("steps"), F.count(F.lit(1)).alias("rows"))
+               .filter("steps = rows"))
     best = Window.partitionBy("a").orderBy(F.desc("via"), "c")
     return (counted.withColumn("rank", F.row_number().over(best).cast("int")).filter(F.col("rank") <= top)
             .select("a", "rank", "c", "via"))
