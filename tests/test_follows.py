@@ -8,7 +8,7 @@ from datetime import datetime, timedelta, timezone
 import numpy as np
 import pytest
 
-from streamtally.operators import suggest
+from streamtally.operators import intervals, suggest
 from streamtally.operators.cover import greedy_cover
 from streamtally.operators.influence import influence
 from streamtally.operators.intervals import follow_intervals, reach_at
@@ -88,8 +88,12 @@ def test_cover_equals_plain_greedy(spark, seed):
     assert greedy_cover(table, "tweeter", "follower", 30) == want
 
 
-def test_reach_at_an_instant_equals_brute_force(spark):
+@pytest.mark.parametrize("hubs", [2, 6])
+def test_reach_at_an_instant_equals_brute_force(spark, monkeypatch, hubs):
     ensure_checkpoint_dir(spark)
+    listed, split = [], intervals.salted_join
+    monkeypatch.setattr(intervals, "salted_join", lambda left, *a, **k: listed.append(left) or split(left, *a, **k))
+    monkeypatch.setattr(intervals, "HUBS", hubs)
     rng = random.Random(6)
     instant = lambda: START + timedelta(minutes=rng.randrange(30))  # few instants, so many are equal
     event = lambda: (f"u{rng.randrange(12)}", f"u{rng.randrange(5)}", instant())
@@ -107,6 +111,7 @@ def test_reach_at_an_instant_equals_brute_force(spark):
     table = spark.createDataFrame(asked, "request_id long, url string, at timestamp, tweeters array<string>")
     got = {r.request_id: r.reach for r in reach_at(table, spans).collect()}
     assert got == {i: n for i, n in want.items() if n}
+    assert listed[0].select("tweeter").distinct().count() == max(0, 5 - hubs)  # followers of hubs are not listed
 
 
 def test_digest_counts_posts_of_hubs_without_listing_them(spark, monkeypatch):
