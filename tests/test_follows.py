@@ -10,7 +10,7 @@ import pytest
 
 from streamtally.operators import intervals, suggest
 from streamtally.operators.cover import greedy_cover
-from streamtally.operators.influence import influence
+from streamtally.operators.influence import influence, routes_of
 from streamtally.operators.intervals import follow_intervals, reach_at
 from streamtally.operators.suggest import suggest_follows
 from streamtally.session import ensure_checkpoint_dir
@@ -49,6 +49,18 @@ def test_influence_equals_the_direct_solution(spark, links):
     assert max(abs(got[a] / want[a] - 1) for a in want) < 1e-3
 
 
+def test_influence_is_passed_on_by_number_in_short_lists(spark):
+    names = [f"u{i}" for i in range(60)]
+    accounts = spark.createDataFrame([(name, i) for i, name in enumerate(names)], "account string, id bigint")
+    pairs = spark.createDataFrame([("u0", name) for name in names] + [("u1", "u0")], "account string, followed string")
+    rows = routes_of(pairs, accounts, 0.6, links_per_row=10).collect()
+    assert sorted(tuple(r) for r in rows if r.share is None) == [(i, None, [i]) for i in range(60)]
+    assert [tuple(r) for r in rows if r.share and r.id != 0] == [(1, 0.6, [0])]
+    split = [r for r in rows if r.share and r.id == 0]
+    assert {r.share for r in split} == {0.6 / 60} and max(len(r.to) for r in split) < 30
+    assert sorted(i for r in split for i in r.to) == list(range(60))
+
+
 def test_suggestions_equal_brute_force_with_a_split_hub(spark, monkeypatch):
     links = {(a, b) for a, b in _graph(3, 50, 400) if a != b}
     follows: dict[str, set[str]] = {}
