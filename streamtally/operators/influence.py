@@ -1,4 +1,4 @@
-"""Influence scores of a link graph, with a bound on their error.
+"""Influence scores of a link graph, with an estimate of their error.
 
 An account's score is a fixed share that all have, plus what its followers
 pass on: each divides most of its own score among those it follows. Accounts
