@@ -6,6 +6,8 @@ A call counts only the rows that had arrived by its ``requested_at``.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from streamtally.sources.tables import read_table
 # Arrival instants are counted in milliseconds from this instant (UTC).
 ARRIVAL_EPOCH = "2026-01-01 00:00:00"
 ARRIVAL_EPOCH_MICROS = 1_767_225_600_000_000
+# Feed rows whose words one task counts, so that its memory stays the same however long the feed is.
+ROWS_PER_TASK = 50_000
 
 
 def arrival_ms(msg_id: str = "msg_id"):
@@ -30,13 +34,15 @@ def instant_ms(ts: str):
     return F.floor((F.unix_micros(F.col(ts)) - ARRIVAL_EPOCH_MICROS) / 1000).cast("bigint")
 
 
-def word_sums_as_of(requests: DataFrame, feed: DataFrame, bucket_ms: int = 60_000) -> DataFrame:
+def word_sums_as_of(requests: DataFrame, feed: DataFrame, bucket_ms: int = 3_600_000) -> DataFrame:
     """(request_id, sum) with each token counted over rows arrived by the call."""
     asked = split_words(requests.withColumn("t", instant_ms("requested_at")), "args",
                         keep=["request_id", "t"])
     tokens = split_words(feed.withColumn("t", arrival_ms()), "sentence", keep=["t"])
-    events = tokens.groupBy("word", "t").agg(F.count(F.lit(1)).alias("n"))
-    counts = counts_as_of(events, asked.select("word", "t"), "word", bucket_ms)
+    events = tokens.withColumn("n", F.lit(1).cast("bigint"))
+    # Counting the stored feed reads only the files' footers.
+    tasks = max(int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(feed.count() / ROWS_PER_TASK))
+    counts = counts_as_of(events, asked.select("word", "t"), "word", bucket_ms, partitions=tasks)
     sums = (asked.join(counts, ["word", "t"])
             .groupBy("request_id").agg(F.sum("count").cast("bigint").alias("sum")))
     return answer_requests(requests, sums, "sum")
